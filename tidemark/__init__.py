@@ -6,3 +6,11 @@ prune columns, pick join strategies and re-plan adaptively at run time.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's functions by value with every Python UDF, so executors run the
+# jobs without a separate install of the package.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])

@@ -7,6 +7,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Order lifecycle, earliest first; a later status wins ties between versions.
 ORDER_STATUSES = ["placed", "paid", "shipped", "delivered", "returned", "cancelled"]
@@ -56,7 +57,7 @@ def category_parts(c="category_path", lower: bool = True) -> Column:
     return F.when(_col(c).isNull(), F.array().cast("array<string>")).otherwise(parts)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def _nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
 
