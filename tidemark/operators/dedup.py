@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 
 
 def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], cols: Sequence[str] | None,
-          latest: bool) -> DataFrame:
+          latest: bool, tiebreak: Sequence[str] = ()) -> DataFrame:
     keys = list(keys)
     cols = [c for c in (cols or df.columns) if c not in keys]
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
+    if tiebreak:
+        order_cols.append(F.struct(*[F.col(c) for c in tiebreak]))
     order_expr = order_cols[0] if len(order_cols) == 1 else F.struct(*order_cols)
     value = F.struct(*[F.col(c) for c in cols])
     chosen = F.max_by(value, order_expr) if latest else F.min_by(value, order_expr)
@@ -27,12 +29,16 @@ def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], col
 
 
 def latest_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-              cols: Sequence[str] | None = None) -> DataFrame:
-    """Per key, the row with the greatest ``order`` (compared left to right)."""
-    return _pick(df, keys, order, cols, latest=True)
+              cols: Sequence[str] | None = None, tiebreak: Sequence[str] = ()) -> DataFrame:
+    """Per key, the row with the greatest ``order`` (compared left to right).
+
+    ``tiebreak`` columns decide between rows equal in ``order`` (greatest wins, nulls
+    lowest), so the choice is the same in every job that reads the same rows.
+    """
+    return _pick(df, keys, order, cols, latest=True, tiebreak=tiebreak)
 
 
 def first_by(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-             cols: Sequence[str] | None = None) -> DataFrame:
-    """Per key, the row with the least ``order`` (compared left to right)."""
-    return _pick(df, keys, order, cols, latest=False)
+             cols: Sequence[str] | None = None, tiebreak: Sequence[str] = ()) -> DataFrame:
+    """Per key, the row with the least ``order``; ``tiebreak`` as in ``latest_by`` (least wins)."""
+    return _pick(df, keys, order, cols, latest=False, tiebreak=tiebreak)

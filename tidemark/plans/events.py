@@ -25,10 +25,15 @@ from tidemark.sources import read_table
 SESSION_GAP_SECONDS = 30 * 60
 
 
+#: Decides between copies of an event that arrived at the same instant.
+COPY_TIEBREAK = ["event_ts", "device_id", "shopper_id", "event_type", "page_url", "product_id", "order_id",
+                 "value", "props"]
+
+
 def unique_events(web_events: DataFrame, cols: list[str]) -> DataFrame:
     """One row per event_id from the copy with the earliest received_ts; event_type normalized."""
     keep = [c for c in dict.fromkeys(cols) if c != "event_id"]
-    out = first_by(web_events, ["event_id"], ["received_ts"], keep)
+    out = first_by(web_events, ["event_id"], ["received_ts"], keep, tiebreak=COPY_TIEBREAK)
     if "event_type" in keep:
         out = out.withColumn("event_type", event_type_norm("event_type"))
     return out
@@ -285,3 +290,90 @@ def stitched_daily_active_identities(spark: SparkSession, data_dir: str) -> Data
     return tagged.groupBy("event_date").agg(
         F.count_distinct("_identity").cast("bigint").alias("active"),
         F.count_distinct(F.when(F.col("_lone"), F.col("_identity"))).cast("bigint").alias("anonymous_only"))
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------------------
+
+#: Clickstream with one row per event_id (earliest arrival) and normalized type ``t``.
+UNIQUE_EVENTS_CTE_SQL = """
+ev AS (
+  SELECT DISTINCT ON (event_id) *, replace(lower(trim(event_type)), '-', '_') AS t
+  FROM web_events
+  ORDER BY event_id, received_ts, event_ts NULLS FIRST, device_id NULLS FIRST, shopper_id NULLS FIRST,
+    event_type NULLS FIRST, page_url NULLS FIRST, product_id NULLS FIRST, order_id NULLS FIRST,
+    value NULLS FIRST, props NULLS FIRST)
+"""
+
+DEVICE_SESSIONS_SQL = "WITH " + UNIQUE_EVENTS_CTE_SQL + """,
+g AS (
+  SELECT *, CASE WHEN lag(event_ts) OVER w IS NULL OR event_ts > lag(event_ts) OVER w + INTERVAL 30 MINUTE
+            THEN 1 ELSE 0 END AS brk
+  FROM ev WINDOW w AS (PARTITION BY device_id ORDER BY event_ts)),
+s AS (SELECT *, sum(brk) OVER (PARTITION BY device_id ORDER BY event_ts ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT device_id, min(event_ts) AS session_start, max(event_ts) + INTERVAL 30 MINUTE AS session_end,
+       CAST(count(*) AS BIGINT) AS events, min(shopper_id) AS shopper_id,
+       CAST(count(*) FILTER (WHERE t = 'purchase') AS BIGINT) AS purchases
+FROM s GROUP BY device_id, sid
+"""
+
+LATE_EVENTS_SQL = "WITH " + UNIQUE_EVENTS_CTE_SQL + """
+SELECT event_id, event_ts, received_ts,
+       (epoch_us(received_ts) - epoch_us(event_ts)) / 1e6 AS lateness_seconds, t AS event_type, device_id
+FROM ev WHERE epoch_us(received_ts) - epoch_us(event_ts) > 600 * 1000000
+"""
+
+HOURLY_TRAFFIC_BY_WEEKDAY_SQL = "WITH " + UNIQUE_EVENTS_CTE_SQL + """
+SELECT CAST(isodow(timezone('UTC', event_ts)) AS INTEGER) AS weekday,
+       CAST(hour(timezone('UTC', event_ts)) AS INTEGER) AS hour,
+       CAST(count(*) AS BIGINT) AS events, CAST(count(DISTINCT device_id) AS BIGINT) AS devices,
+       CAST(count(*) FILTER (WHERE t = 'purchase') AS BIGINT) AS purchases
+FROM ev GROUP BY ALL
+"""
+
+BUSIEST_DEVICES_DAILY_SQL = "WITH " + UNIQUE_EVENTS_CTE_SQL + """,
+per AS (
+  SELECT CAST(timezone('UTC', event_ts) AS DATE) AS event_date, device_id, count(*) AS events
+  FROM ev GROUP BY ALL),
+r AS (
+  SELECT *, row_number() OVER (PARTITION BY event_date ORDER BY events DESC, device_id) AS position,
+         sum(events) OVER (PARTITION BY event_date) AS day_total
+  FROM per)
+SELECT event_date, CAST(position AS INTEGER) AS position, device_id, CAST(events AS BIGINT) AS events,
+       events / day_total AS share
+FROM r WHERE position <= 3
+"""
+
+ABANDONED_CARTS_SQL = "WITH " + UNIQUE_EVENTS_CTE_SQL + """
+SELECT c.event_id, c.device_id, c.shopper_id, c.product_id, c.event_ts AS cart_ts, c.value
+FROM ev c
+WHERE c.t = 'add_to_cart' AND NOT EXISTS (
+  SELECT 1 FROM ev p WHERE p.t = 'purchase' AND p.device_id = c.device_id
+    AND p.event_ts >= c.event_ts AND p.event_ts <= c.event_ts + INTERVAL 24 HOUR)
+"""
+
+VIEWS_BEFORE_PURCHASE_SQL = "WITH " + UNIQUE_EVENTS_CTE_SQL + """
+SELECT p.event_id AS purchase_event_id, p.order_id, p.shopper_id, p.event_ts AS purchase_ts,
+       v.event_id AS view_event_id, v.event_ts AS view_ts, v.product_id
+FROM ev p JOIN ev v ON v.shopper_id = p.shopper_id AND v.t = 'product_view'
+  AND v.event_ts >= p.event_ts - INTERVAL 1 HOUR AND v.event_ts < p.event_ts
+WHERE p.t = 'purchase' AND p.shopper_id IS NOT NULL
+"""
+
+SESSION_FUNNEL_DAILY_SQL = "WITH " + UNIQUE_EVENTS_CTE_SQL + """,
+g AS (
+  SELECT *, CASE WHEN lag(event_ts) OVER w IS NULL OR event_ts > lag(event_ts) OVER w + INTERVAL 30 MINUTE
+            THEN 1 ELSE 0 END AS brk
+  FROM ev WINDOW w AS (PARTITION BY device_id ORDER BY event_ts)),
+s AS (SELECT *, sum(brk) OVER (PARTITION BY device_id ORDER BY event_ts ROWS UNBOUNDED PRECEDING) AS sid FROM g),
+ss AS (
+  SELECT device_id, sid, min(event_ts) AS start,
+         bool_or(t = 'product_view') AS pv, bool_or(t = 'add_to_cart') AS ac,
+         bool_or(t = 'checkout') AS co, bool_or(t = 'purchase') AS pu
+  FROM s GROUP BY device_id, sid)
+SELECT CAST(timezone('UTC', start) AS DATE) AS session_date, CAST(count(*) AS BIGINT) AS sessions,
+       CAST(count(*) FILTER (WHERE pv) AS BIGINT) AS with_product_view,
+       CAST(count(*) FILTER (WHERE ac) AS BIGINT) AS with_add_to_cart,
+       CAST(count(*) FILTER (WHERE co) AS BIGINT) AS with_checkout,
+       CAST(count(*) FILTER (WHERE pu) AS BIGINT) AS with_purchase
+FROM ss GROUP BY ALL
+"""

@@ -20,6 +20,8 @@ from tidemark.sources import read_table
 
 ORDER_COLUMNS = ["shopper_id", "order_ts", "updated_ts", "status", "channel", "currency",
                  "order_total", "shipping_fee", "campaign_code"]
+#: Decides between versions equal in updated_ts and status, identically in every job.
+VERSION_TIEBREAK = ["shopper_id", "order_ts", "channel", "currency", "order_total", "shipping_fee", "campaign_code"]
 
 
 def order_versions(web_orders: DataFrame) -> DataFrame:
@@ -31,7 +33,8 @@ def order_versions(web_orders: DataFrame) -> DataFrame:
 def current_orders(web_orders: DataFrame, cols: list[str] | None = None) -> DataFrame:
     """One row per order_id: the version with the greatest updated_ts, ties by later status."""
     cols = cols or ORDER_COLUMNS
-    return latest_by(order_versions(web_orders), ["order_id"], ["updated_ts", "_rank"], cols=cols)
+    return latest_by(order_versions(web_orders), ["order_id"], ["updated_ts", "_rank"], cols=cols,
+                     tiebreak=VERSION_TIEBREAK)
 
 
 def live_orders(web_orders: DataFrame, cols: list[str] | None = None) -> DataFrame:
@@ -95,7 +98,7 @@ def current_order_table(web_orders: DataFrame) -> DataFrame:
     v = order_versions(web_orders)
     cols = ORDER_COLUMNS
     out = v.groupBy("order_id").agg(
-        F.max_by(F.struct(*cols), F.struct("updated_ts", "_rank")).alias("_row"),
+        F.max_by(F.struct(*cols), F.struct("updated_ts", "_rank", F.struct(*VERSION_TIEBREAK))).alias("_row"),
         F.count_distinct("updated_ts", "status").alias("version_count"))
     return out.select("order_id", *[F.col("_row")[c].alias(c) for c in cols],
                       F.col("version_count").cast("bigint"))
@@ -251,3 +254,84 @@ def ingest_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     finally:
         checked.unpersist()
     return spark.read.parquet(clean_path)
+
+
+# --- reference SQL (DuckDB) stating what the order jobs return -------------------------------
+
+#: Shared CTEs: order versions with lifecycle rank, current orders, distinct and clean lines.
+ORDER_CTES_SQL = """
+versions AS (
+  SELECT *, lower(trim(status)) AS st,
+         CASE lower(trim(status)) WHEN 'placed' THEN 1 WHEN 'paid' THEN 2 WHEN 'shipped' THEN 3
+           WHEN 'delivered' THEN 4 WHEN 'returned' THEN 5 WHEN 'cancelled' THEN 6 ELSE 0 END AS rk
+  FROM web_orders),
+cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_ts DESC, rk DESC,
+      shopper_id DESC NULLS LAST, order_ts DESC NULLS LAST, channel DESC NULLS LAST, currency DESC NULLS LAST,
+      order_total DESC NULLS LAST, shipping_fee DESC NULLS LAST, campaign_code DESC NULLS LAST) AS rn
+    FROM versions)
+  WHERE rn = 1),
+dlines AS (SELECT DISTINCT ON (order_id, line_no) * FROM order_lines),
+clean AS (
+  SELECT * FROM dlines
+  WHERE product_id IN (SELECT product_id FROM products) AND unit_price IS NOT NULL AND quantity <> 0)
+"""
+
+ORDERS_WITH_LINES_SQL = "WITH " + ORDER_CTES_SQL + """
+SELECT order_id, shopper_id, order_ts, st AS status FROM cur
+WHERE order_id IN (SELECT order_id FROM order_lines)
+"""
+
+ORDERS_WITHOUT_LINES_SQL = "WITH " + ORDER_CTES_SQL + """
+SELECT order_id, shopper_id, order_ts, st AS status FROM cur
+WHERE order_id NOT IN (SELECT order_id FROM order_lines WHERE order_id IS NOT NULL)
+"""
+
+ORDER_LINE_COUNTS_SQL = "WITH " + ORDER_CTES_SQL + """
+SELECT o.order_id, CAST(count(l.line_no) AS BIGINT) AS line_count,
+       CAST(coalesce(sum(l.quantity), 0) AS BIGINT) AS units
+FROM (SELECT DISTINCT order_id FROM web_orders) o LEFT JOIN dlines l USING (order_id)
+GROUP BY o.order_id
+"""
+
+LINES_UNKNOWN_PRODUCTS_SQL = "WITH " + ORDER_CTES_SQL + """
+SELECT order_id, line_no, product_id, quantity, unit_price FROM dlines
+WHERE product_id IS NULL OR product_id NOT IN (SELECT product_id FROM products)
+"""
+
+DISCOUNTED_LINES_SQL = "WITH " + ORDER_CTES_SQL + """
+SELECT l.order_id, l.line_no, l.product_id, o.order_date, l.quantity, l.unit_price, l.discount_pct,
+       CAST(CAST(l.quantity AS DECIMAL(10,0)) * l.unit_price * CAST(100 - l.discount_pct AS DECIMAL(10,0)) * 0.01
+            AS DECIMAL(18,4)) AS net_amount
+FROM clean l
+JOIN (SELECT order_id, CAST(timezone('UTC', min(order_ts)) AS DATE) AS order_date FROM web_orders GROUP BY order_id) o
+  USING (order_id)
+WHERE l.discount_pct BETWEEN 10 AND 25 AND o.order_date BETWEEN DATE '2025-07-01' AND DATE '2025-12-31'
+"""
+
+PRICING_SUMMARY_SQL = "WITH " + ORDER_CTES_SQL + """
+SELECT lower(trim(l.line_status)) AS line_status, o.currency,
+       CAST(count(*) AS BIGINT) AS line_count, CAST(sum(l.quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(CAST(l.quantity AS DECIMAL(10,0)) * l.unit_price) AS DECIMAL(22,2)) AS gross_amount,
+       CAST(sum(CAST(l.quantity AS DECIMAL(10,0)) * l.unit_price * CAST(100 - l.discount_pct AS DECIMAL(10,0)) * 0.01)
+            AS DECIMAL(24,4)) AS net_amount,
+       avg(l.discount_pct) AS avg_discount_pct,
+       CAST(count(DISTINCT l.product_id) AS BIGINT) AS distinct_products,
+       CAST(count(DISTINCT l.order_id) AS BIGINT) AS distinct_orders
+FROM clean l JOIN (SELECT order_id, min(currency) AS currency FROM web_orders GROUP BY order_id) o USING (order_id)
+GROUP BY ALL
+"""
+
+ORDER_TOTAL_MISMATCHES_SQL = "WITH " + ORDER_CTES_SQL + """,
+per AS (
+  SELECT order_id, sum(CAST(CAST(quantity AS DECIMAL(10,0)) * unit_price * CAST(100 - discount_pct AS DECIMAL(10,0))
+                       * 0.01 AS DECIMAL(18,4)) * (1 + CAST(tax_rate AS DECIMAL(10,4)))) AS s
+  FROM dlines WHERE unit_price IS NOT NULL GROUP BY order_id),
+x AS (
+  SELECT c.order_id, c.currency, c.st AS status, c.order_total,
+         CAST(round(c.shipping_fee + coalesce(p.s, 0), 2) AS DECIMAL(18,2)) AS expected_total
+  FROM cur c LEFT JOIN per p USING (order_id) WHERE c.order_total IS NOT NULL)
+SELECT *, CAST(order_total - expected_total AS DECIMAL(18,2)) AS difference FROM x
+WHERE abs(order_total - expected_total) > 1.00
+"""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import category_parts, month_start, strip_ws, utc_date, utc_year
 from tidemark.operators import global_position, top_k_per_group
-from tidemark.plans.orders import clean_lines, line_net, live_orders, order_values
+from tidemark.plans.orders import ORDER_CTES_SQL, clean_lines, line_net, live_orders, order_values
 from tidemark.plans.fx import with_usd_rate
 from tidemark.sources import read_table
 
@@ -223,3 +223,53 @@ def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return per.select("shopper_id", "recency_days", "frequency", "monetary",
                       score("_pr").alias("r_score"), score("_pf").alias("f_score"), score("_pm").alias("m_score")
                       ).withColumn("rfm", (F.col("r_score") * 100 + F.col("f_score") * 10 + F.col("m_score")).cast("int"))
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------------------
+
+#: Valued orders: live current orders with clean lines, net amount and as-of USD rate.
+VALUED_ORDERS_CTES_SQL = ORDER_CTES_SQL + """,
+net AS (
+  SELECT order_id, CAST(sum(CAST(quantity AS DECIMAL(10,0)) * unit_price * CAST(100 - discount_pct AS DECIMAL(10,0))
+                            * 0.01) AS DECIMAL(18,4)) AS net_amount
+  FROM clean GROUP BY order_id),
+rates AS (
+  SELECT currency, rate_date, arg_max(usd_per_unit, (published_ts, usd_per_unit)) AS r
+  FROM fx_rates WHERE usd_per_unit IS NOT NULL GROUP BY ALL),
+o AS (
+  SELECT c.order_id, c.shopper_id, c.order_ts, CAST(timezone('UTC', c.order_ts) AS DATE) AS order_date,
+         c.channel, c.currency, c.st AS status, n.net_amount
+  FROM cur c JOIN net n USING (order_id) WHERE c.st <> 'cancelled'),
+valued AS (
+  SELECT o.*, CAST(CASE WHEN o.currency = 'USD' THEN 1 ELSE rates.r END AS DECIMAL(18,8)) AS usd_rate
+  FROM o ASOF LEFT JOIN rates ON o.currency = rates.currency AND o.order_date >= rates.rate_date),
+vusd AS (SELECT *, CAST(round(net_amount * usd_rate, 2) AS DECIMAL(18,2)) AS net_usd FROM valued)
+"""
+
+ORDER_NET_REVENUE_USD_SQL = "WITH " + VALUED_ORDERS_CTES_SQL + """
+SELECT order_id, order_date, channel, currency, net_amount, usd_rate, net_usd FROM vusd
+"""
+
+DAILY_REVENUE_USD_SQL = "WITH " + VALUED_ORDERS_CTES_SQL + """
+SELECT order_date, channel, CAST(count(usd_rate) AS BIGINT) AS orders,
+       CAST(coalesce(sum(net_usd), 0) AS DECIMAL(22,2)) AS net_usd,
+       CAST(count(*) - count(usd_rate) AS BIGINT) AS orders_without_rate
+FROM vusd GROUP BY ALL
+"""
+
+TOP_SHOPPERS_SQL = "WITH " + VALUED_ORDERS_CTES_SQL + """,
+per AS (
+  SELECT shopper_id, CAST(count(*) AS BIGINT) AS orders, CAST(sum(net_usd) AS DECIMAL(28,2)) AS total_usd
+  FROM vusd WHERE usd_rate IS NOT NULL AND shopper_id IS NOT NULL GROUP BY shopper_id)
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY total_usd DESC, shopper_id) AS INTEGER) AS position,
+         shopper_id, orders, total_usd FROM per)
+WHERE position <= 100
+"""
+
+REVENUE_ROLLUP_CHANNEL_STATUS_SQL = "WITH " + VALUED_ORDERS_CTES_SQL + """
+SELECT channel, status, CAST(grouping(channel) + grouping(status) AS INTEGER) AS grouping_level,
+       CAST(count(*) AS BIGINT) AS orders, CAST(sum(net_usd) AS DECIMAL(22,2)) AS net_usd
+FROM vusd WHERE usd_rate IS NOT NULL
+GROUP BY ROLLUP (channel, status)
+"""

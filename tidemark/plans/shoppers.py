@@ -27,7 +27,8 @@ ATTRIBUTES = ["email", "full_name", "country_code", "segment"]
 def unique_changes(shopper_updates: DataFrame) -> DataFrame:
     """One row per change_id (the earliest-arrived copy), op trimmed and upper-cased."""
     changes = first_by(shopper_updates, ["change_id"], ["ingest_ts"],
-                       ["shopper_id", "op", *ATTRIBUTES, "changed_ts", "ingest_ts"])
+                       ["shopper_id", "op", *ATTRIBUTES, "changed_ts", "ingest_ts"],
+                       tiebreak=["shopper_id", "op", *ATTRIBUTES, "changed_ts"])
     return changes.withColumn("op", F.upper(strip_ws("op")))
 
 
@@ -191,3 +192,26 @@ def ingest_shopper_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     finally:
         checked.unpersist()
     return spark.read.parquet(clean_path)
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------------------
+
+SHOPPERS_CURRENT_SQL = """
+WITH ch AS (
+  SELECT DISTINCT ON (change_id) *, upper(trim(op)) AS o FROM shopper_updates
+  ORDER BY change_id, ingest_ts, shopper_id NULLS FIRST, op NULLS FIRST, email NULLS FIRST, full_name NULLS FIRST,
+    country_code NULLS FIRST, segment NULLS FIRST, changed_ts NULLS FIRST),
+last AS (SELECT DISTINCT ON (shopper_id) * FROM ch ORDER BY shopper_id, change_id DESC),
+created AS (SELECT shopper_id, arg_min(changed_ts, change_id) AS created_ts FROM ch WHERE o IN ('I', 'U') GROUP BY ALL),
+ids AS (SELECT shopper_id FROM shoppers UNION SELECT shopper_id FROM ch)
+SELECT i.shopper_id,
+       CASE WHEN l.change_id IS NULL THEN s.email ELSE l.email END AS email,
+       CASE WHEN l.change_id IS NULL THEN s.full_name ELSE l.full_name END AS full_name,
+       CASE WHEN l.change_id IS NULL THEN s.country_code ELSE l.country_code END AS country_code,
+       CASE WHEN l.change_id IS NULL THEN s.segment ELSE l.segment END AS segment,
+       coalesce(s.signup_ts, c.created_ts) AS signup_ts,
+       l.change_id AS last_change_id
+FROM ids i LEFT JOIN shoppers s USING (shopper_id) LEFT JOIN last l USING (shopper_id)
+LEFT JOIN created c USING (shopper_id)
+WHERE l.change_id IS NULL OR l.o <> 'D'
+"""

@@ -1,8 +1,9 @@
 """Session construction and the shared folders jobs write to.
 
-Jobs never invent machine-local folders: lineage cuts and streaming checkpoints go
-under the folder the cluster names in ``spark.checkpoint.dir``, and written tables go
-under ``tidemark.output.dir`` when set, else under the session's warehouse folder.
+Jobs never invent machine-local folders: lineage cuts go under the folder the cluster
+names in ``spark.checkpoint.dir``; written tables, and the streaming checkpoints that
+belong to them, go under ``tidemark.output.dir`` when set, else under the session's
+warehouse folder.
 """
 
 from __future__ import annotations
@@ -77,5 +78,9 @@ def table_dir(spark: SparkSession, job: str, source_dir: str, table: str) -> str
 
 
 def state_dir(spark: SparkSession, job: str, source_dir: str, name: str) -> str:
-    """Checkpoint folder for one stateful piece of ``job`` run over ``source_dir``."""
-    return _join(checkpoint_root(spark), "tidemark", job, dataset_tag(source_dir), name)
+    """Streaming checkpoint of ``job`` over ``source_dir``, kept beside the tables it writes.
+
+    Progress and sink must move together: a checkpoint that outlives its sink would
+    skip input the sink never received.
+    """
+    return _join(output_root(spark), job, dataset_tag(source_dir), "_state", name)
