@@ -10,17 +10,23 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _object_text(c) -> Column:
+    """True when the text is one JSON object: braces outermost and Spark can list its keys."""
+    text = _col(c)
+    bare = F.trim(text, F.lit(" \t\r\n"))
+    return (F.startswith(bare, F.lit("{")) & F.endswith(bare, F.lit("}"))
+            & F.json_object_keys(text).isNotNull())
+
+
 def parse_props(c="props") -> Column:
     """The props text as a VARIANT, null unless it is one complete JSON object."""
-    text = _col(c)
-    whole = F.regexp_like(text, F.lit(r"^[ \t\r\n]*\{[\s\S]*\}[ \t\r\n]*$"))
-    parsed = F.try_parse_json(text)
-    return F.when(whole & F.startswith(F.schema_of_variant(parsed), F.lit("OBJECT<")), parsed)
+    return F.when(_object_text(c), F.try_parse_json(_col(c)))
 
 
 def is_json_object(c="props") -> Column:
     """True when the text parses as a JSON object, false when it doesn't, null for null."""
-    return F.when(_col(c).isNull(), F.lit(None).cast("boolean")).otherwise(parse_props(c).isNotNull())
+    return F.when(_col(c).isNull(), F.lit(None).cast("boolean")).otherwise(
+        F.coalesce(_object_text(c), F.lit(False)))
 
 
 def _member_type(v: Column, path: str) -> Column:

@@ -20,10 +20,16 @@ def _pick(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str], col
     cols = [c for c in (cols or df.columns) if c not in keys]
     order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
     if tiebreak:
-        order_cols.append(F.struct(*[F.col(c) for c in tiebreak]))
-    order_expr = order_cols[0] if len(order_cols) == 1 else F.struct(*order_cols)
-    value = F.struct(*[F.col(c) for c in cols])
-    chosen = F.max_by(value, order_expr) if latest else F.min_by(value, order_expr)
+        # One struct, compared field by field: the ordering, then the tie-break
+        # columns, then the rest. Carrying each column once keeps the shuffle narrow.
+        rest = [c for c in cols if c not in tiebreak]
+        row = F.struct(*[o.alias(f"_o{i}") for i, o in enumerate(order_cols)],
+                       *[F.col(c) for c in tiebreak], *[F.col(c) for c in rest])
+        chosen = F.max(row) if latest else F.min(row)
+    else:
+        order_expr = order_cols[0] if len(order_cols) == 1 else F.struct(*order_cols)
+        value = F.struct(*[F.col(c) for c in cols])
+        chosen = F.max_by(value, order_expr) if latest else F.min_by(value, order_expr)
     out = df.groupBy(*keys).agg(chosen.alias("_row"))
     return out.select(*keys, *[F.col("_row")[c].alias(c) for c in cols])
 

@@ -12,8 +12,6 @@ from tidemark.sources import read_table
 
 CURATED_COLUMNS = ["event_id", "event_ts", "received_ts", "device_id", "shopper_id", "event_type", "event_date",
                    "page_url", "product_id", "order_id", "value", "props"]
-#: Files per event date in the curated table; spreads a busy day over several writers.
-WRITERS_PER_DATE = 8
 
 
 def event_rejection(raw_type: str = "event_type"):
@@ -43,9 +41,13 @@ def curated_events(raw: DataFrame) -> DataFrame:
 
 
 def write_by_event_date(events: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with ``events`` partitioned by event_date, a few files per date."""
-    salt = F.pmod(F.xxhash64("event_id"), F.lit(WRITERS_PER_DATE))
-    (events.repartition("event_date", salt).write.mode("overwrite")
+    """Overwrite ``path`` with ``events`` partitioned by event_date.
+
+    The rebalance hint lets adaptive execution size the writer tasks from the real
+    shuffle statistics: a busy day is split across several tasks, quiet days share
+    one, so files stay few and large at any scale without a sampling pass.
+    """
+    (events.hint("rebalance", "event_date").write.mode("overwrite")
      .partitionBy("event_date").parquet(path))
 
 
