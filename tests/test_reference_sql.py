@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir
-from tidemark.plans import events, fx, orders, revenue, shoppers, star
+from tidemark.plans import events, fx, loyalty, orders, revenue, shoppers, star
 
 CASES = [
     (star.revenue_by_region_year, star.REVENUE_BY_REGION_YEAR_SQL),
@@ -29,6 +29,19 @@ CASES = [
     (events.abandoned_carts, events.ABANDONED_CARTS_SQL),
     (events.views_before_purchase, events.VIEWS_BEFORE_PURCHASE_SQL),
     (shoppers.shoppers_current, shoppers.SHOPPERS_CURRENT_SQL),
+    (shoppers.shopper_history_scd2, shoppers.SHOPPER_HISTORY_SCD2_SQL),
+    (revenue.revenue_cube_country_channel, revenue.REVENUE_CUBE_COUNTRY_CHANNEL_SQL),
+    (revenue.revenue_grouping_sets, revenue.REVENUE_GROUPING_SETS_SQL),
+    (revenue.category_revenue_share, revenue.CATEGORY_REVENUE_SHARE_SQL),
+    (revenue.top_products_per_category, revenue.TOP_PRODUCTS_PER_CATEGORY_SQL),
+    (revenue.product_rank_in_category, revenue.PRODUCT_RANK_IN_CATEGORY_SQL),
+    (revenue.campaign_performance, revenue.CAMPAIGN_PERFORMANCE_SQL),
+    (revenue.moving_avg_daily_revenue, revenue.MOVING_AVG_DAILY_REVENUE_SQL),
+    (revenue.rfm_scores, revenue.RFM_SCORES_SQL),
+    (loyalty.shoppers_active_both_years, loyalty.SHOPPERS_ACTIVE_BOTH_YEARS_SQL),
+    (loyalty.shoppers_active_either_year, loyalty.SHOPPERS_ACTIVE_EITHER_YEAR_SQL),
+    (loyalty.shoppers_lapsed, loyalty.SHOPPERS_LAPSED_SQL),
+    (loyalty.monthly_cohort_retention, loyalty.MONTHLY_COHORT_RETENTION_SQL),
 ]
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions import month_start, utc_year
+from tidemark.plans.orders import ORDER_CTES_SQL as _ORDER_CTES
 from tidemark.plans.orders import live_orders
 from tidemark.plans.revenue import valued_orders
 from tidemark.sources import read_table
@@ -75,3 +76,40 @@ def shoppers_lapsed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: shoppers active in 2025 without a live order in 2026."""
     a = activity_by_year(spark, data_dir)
     return a.filter(F.col("in_2025") & ~F.col("in_2026")).select("shopper_id", "last_order_ts")
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------------------
+
+#: Live current orders of known shoppers.
+SHOPPER_ORDERS_CTES_SQL = _ORDER_CTES + """,
+so AS (SELECT order_id, shopper_id, order_ts FROM cur WHERE st <> 'cancelled' AND shopper_id IS NOT NULL),
+act AS (
+  SELECT shopper_id, bool_or(year(timezone('UTC', order_ts)) = 2025) AS in_2025,
+         bool_or(year(timezone('UTC', order_ts)) = 2026) AS in_2026, max(order_ts) AS last_order_ts
+  FROM so GROUP BY shopper_id)
+"""
+
+SHOPPERS_ACTIVE_BOTH_YEARS_SQL = "WITH " + SHOPPER_ORDERS_CTES_SQL + """
+SELECT shopper_id FROM act WHERE in_2025 AND in_2026
+"""
+
+SHOPPERS_ACTIVE_EITHER_YEAR_SQL = "WITH " + SHOPPER_ORDERS_CTES_SQL + """
+SELECT shopper_id, in_2025, in_2026 FROM act WHERE in_2025 OR in_2026
+"""
+
+SHOPPERS_LAPSED_SQL = "WITH " + SHOPPER_ORDERS_CTES_SQL + """
+SELECT shopper_id, last_order_ts FROM act WHERE in_2025 AND NOT in_2026
+"""
+
+MONTHLY_COHORT_RETENTION_SQL = "WITH " + SHOPPER_ORDERS_CTES_SQL + """,
+m AS (SELECT DISTINCT shopper_id, CAST(date_trunc('month', timezone('UTC', order_ts)) AS DATE) AS month FROM so),
+c AS (SELECT shopper_id, min(month) AS cohort_month FROM m GROUP BY shopper_id),
+sz AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY ALL),
+a AS (
+  SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, m.month) AS INTEGER) AS month_offset,
+         count(*) AS active_shoppers
+  FROM m JOIN c USING (shopper_id) GROUP BY ALL)
+SELECT a.cohort_month, a.month_offset, CAST(a.active_shoppers AS BIGINT) AS active_shoppers,
+       CAST(sz.cohort_size AS BIGINT) AS cohort_size, a.active_shoppers / sz.cohort_size AS retention
+FROM a JOIN sz USING (cohort_month)
+"""

@@ -273,3 +273,108 @@ SELECT channel, status, CAST(grouping(channel) + grouping(status) AS INTEGER) AS
 FROM vusd WHERE usd_rate IS NOT NULL
 GROUP BY ROLLUP (channel, status)
 """
+
+REVENUE_CUBE_COUNTRY_CHANNEL_SQL = "WITH " + VALUED_ORDERS_CTES_SQL + """,
+c AS (
+  SELECT v.*, upper(trim(cur.ship_to.country)) AS country FROM vusd v JOIN cur USING (order_id)
+  WHERE v.usd_rate IS NOT NULL)
+SELECT country, channel, CAST(2 * grouping(country) + grouping(channel) AS INTEGER) AS grouping_id,
+       CAST(count(*) AS BIGINT) AS orders, CAST(sum(net_usd) AS DECIMAL(22,2)) AS net_usd
+FROM c GROUP BY CUBE (country, channel)
+"""
+
+REVENUE_GROUPING_SETS_SQL = "WITH " + VALUED_ORDERS_CTES_SQL + """
+SELECT CAST(year(order_date) AS INTEGER) AS order_year, currency, CAST(count(*) AS BIGINT) AS orders,
+       CAST(sum(net_amount) AS DECIMAL(24,4)) AS net_amount, grouping(year(order_date)) = 1 AS is_year_total
+FROM vusd GROUP BY GROUPING SETS ((year(order_date), currency), (currency))
+"""
+
+#: Clean lines of live current orders with the order's rate and the product's category parts.
+USD_LINES_CTES_SQL = VALUED_ORDERS_CTES_SQL + """,
+cats AS (
+  SELECT product_id,
+         list_filter(list_transform(string_split_regex(category_path, '[>/]'), lambda x: lower(trim(x))), lambda x: x <> '')
+           AS parts
+  FROM products),
+ul AS (
+  SELECT l.product_id, l.quantity,
+         CAST(CAST(l.quantity AS DECIMAL(10,0)) * l.unit_price * CAST(100 - l.discount_pct AS DECIMAL(10,0)) * 0.01
+              AS DECIMAL(18,4)) * v.usd_rate AS line_usd
+  FROM clean l JOIN valued v USING (order_id) WHERE v.usd_rate IS NOT NULL)
+"""
+
+CATEGORY_REVENUE_SHARE_SQL = "WITH " + USD_LINES_CTES_SQL + """,
+agg AS (
+  SELECT c.parts[1] AS top_category, c.parts[2] AS sub_category, CAST(sum(ul.quantity) AS BIGINT) AS units,
+         CAST(round(sum(ul.line_usd), 2) AS DECIMAL(24,2)) AS net_usd
+  FROM ul JOIN cats c USING (product_id) GROUP BY ALL)
+SELECT *, CASE WHEN sum(net_usd) OVER (PARTITION BY top_category) <> 0
+          THEN CAST(net_usd AS DOUBLE) / CAST(sum(net_usd) OVER (PARTITION BY top_category) AS DOUBLE) END
+          AS share_of_top
+FROM agg
+"""
+
+TOP_PRODUCTS_PER_CATEGORY_SQL = "WITH " + USD_LINES_CTES_SQL + """,
+per AS (
+  SELECT ul.product_id, c.parts[1] AS top_category, CAST(round(sum(ul.line_usd), 2) AS DECIMAL(24,2)) AS net_usd
+  FROM ul JOIN cats c USING (product_id) GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY top_category ORDER BY net_usd DESC, product_id) AS position FROM per)
+SELECT top_category, CAST(position AS INTEGER) AS position, product_id, net_usd FROM r WHERE position <= 5
+"""
+
+PRODUCT_RANK_IN_CATEGORY_SQL = "WITH " + ORDER_CTES_SQL + """,
+units AS (
+  SELECT l.product_id, sum(l.quantity) AS u FROM dlines l JOIN cur c USING (order_id)
+  WHERE c.st <> 'cancelled' GROUP BY l.product_id),
+p AS (
+  SELECT product_id,
+         nullif(array_to_string(list_filter(list_transform(string_split_regex(category_path, '[>/]'),
+                                                           lambda x: lower(trim(x))), lambda x: x <> ''), ' > '), '')
+           AS category
+  FROM products)
+SELECT p.product_id, p.category, CAST(coalesce(u.u, 0) AS BIGINT) AS units,
+       CAST(dense_rank() OVER (PARTITION BY p.category ORDER BY coalesce(u.u, 0) DESC) AS INTEGER) AS unit_rank
+FROM p LEFT JOIN units u USING (product_id)
+"""
+
+CAMPAIGN_PERFORMANCE_SQL = "WITH " + VALUED_ORDERS_CTES_SQL + """,
+m AS (
+  SELECT k.campaign_id, v.order_id, v.shopper_id, v.net_usd
+  FROM vusd v JOIN cur c USING (order_id)
+  JOIN campaigns k ON upper(trim(c.campaign_code)) = k.campaign_code AND k.start_ts <= v.order_ts
+   AND (k.end_ts IS NULL OR v.order_ts < k.end_ts))
+SELECT k.campaign_id, k.campaign_code, CAST(count(m.order_id) AS BIGINT) AS orders,
+       CAST(count(DISTINCT m.shopper_id) AS BIGINT) AS shoppers,
+       CAST(coalesce(sum(m.net_usd), 0) AS DECIMAL(22,2)) AS net_usd
+FROM campaigns k LEFT JOIN m USING (campaign_id) GROUP BY k.campaign_id, k.campaign_code
+"""
+
+MOVING_AVG_DAILY_REVENUE_SQL = "WITH " + VALUED_ORDERS_CTES_SQL + """,
+d AS (SELECT order_date, sum(net_usd) AS s FROM vusd WHERE usd_rate IS NOT NULL GROUP BY ALL),
+cal AS (SELECT CAST(unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY)) AS DATE) AS order_date
+        FROM d),
+f AS (SELECT cal.order_date, CAST(coalesce(d.s, 0) AS DECIMAL(22,2)) AS day_usd FROM cal LEFT JOIN d USING (order_date))
+SELECT order_date, day_usd,
+       avg(CAST(day_usd AS DOUBLE)) OVER (ORDER BY order_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS avg_7d
+FROM f
+"""
+
+RFM_SCORES_SQL = "WITH " + VALUED_ORDERS_CTES_SQL + """,
+per AS (
+  SELECT shopper_id,
+         CAST(floor((epoch_us(TIMESTAMPTZ '2027-01-01 00:00:00+00') - epoch_us(max(order_ts))) / 86400000000)
+              AS INTEGER) AS recency_days,
+         CAST(count(*) AS BIGINT) AS frequency, CAST(sum(net_usd) AS DECIMAL(28,2)) AS monetary
+  FROM vusd WHERE shopper_id IS NOT NULL AND net_usd IS NOT NULL GROUP BY shopper_id),
+pos AS (
+  SELECT *, row_number() OVER (ORDER BY recency_days DESC, shopper_id) AS pr,
+         row_number() OVER (ORDER BY frequency, shopper_id) AS pf,
+         row_number() OVER (ORDER BY monetary, shopper_id) AS pm, count(*) OVER () AS n
+  FROM per),
+s AS (
+  SELECT shopper_id, recency_days, frequency, monetary,
+         CAST(1 + floor(5 * (pr - 1) / n) AS INTEGER) AS r_score, CAST(1 + floor(5 * (pf - 1) / n) AS INTEGER) AS f_score,
+         CAST(1 + floor(5 * (pm - 1) / n) AS INTEGER) AS m_score
+  FROM pos)
+SELECT *, r_score * 100 + f_score * 10 + m_score AS rfm FROM s
+"""

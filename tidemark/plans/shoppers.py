@@ -215,3 +215,27 @@ FROM ids i LEFT JOIN shoppers s USING (shopper_id) LEFT JOIN last l USING (shopp
 LEFT JOIN created c USING (shopper_id)
 WHERE l.change_id IS NULL OR l.o <> 'D'
 """
+
+#: Account versions: snapshot, then inserts and updates, each ending at the next change of any kind.
+ACCOUNT_VERSIONS_CTES_SQL = """
+ch AS (
+  SELECT DISTINCT ON (change_id) *, upper(trim(op)) AS o FROM shopper_updates
+  ORDER BY change_id, ingest_ts, shopper_id NULLS FIRST, op NULLS FIRST, email NULLS FIRST, full_name NULLS FIRST,
+    country_code NULLS FIRST, segment NULLS FIRST, changed_ts NULLS FIRST),
+allv AS (
+  SELECT shopper_id, CAST(NULL AS BIGINT) AS change_id, 'S' AS o, email, full_name, country_code, segment,
+         TIMESTAMPTZ '2025-01-01 00:00:00+00' AS valid_from FROM shoppers
+  UNION ALL
+  SELECT shopper_id, change_id, o, email, full_name, country_code, segment, changed_ts FROM ch),
+hist AS (
+  SELECT *, lead(valid_from) OVER (PARTITION BY shopper_id ORDER BY change_id NULLS FIRST) AS valid_to FROM allv),
+vers AS (
+  SELECT *, row_number() OVER (PARTITION BY shopper_id ORDER BY change_id NULLS FIRST) AS version
+  FROM hist WHERE o <> 'D')
+"""
+
+SHOPPER_HISTORY_SCD2_SQL = "WITH " + ACCOUNT_VERSIONS_CTES_SQL + """
+SELECT shopper_id, CAST(version AS INTEGER) AS version, email, full_name, country_code, segment, valid_from,
+       valid_to, valid_to IS NULL AS is_current
+FROM vers
+"""
