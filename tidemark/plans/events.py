@@ -104,11 +104,17 @@ def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
         "event_id", "event_ts", "received_ts", "lateness_seconds", "event_type", "device_id")
 
 
-def approx_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Job: HyperLogLog++ estimate of distinct devices per UTC day (1 % relative deviation)."""
+def approx_daily_visitors(spark: SparkSession, data_dir: str, lg_config_k: int = 14) -> DataFrame:
+    """Job: estimated distinct devices per UTC day from mergeable HyperLogLog sketches.
+
+    DataSketches HLL (2^14 buckets, about 0.8 % relative standard error) counts small
+    days exactly in its list and set modes, where a plain HyperLogLog++ can be off by a
+    device out of ten; the per-day sketches are mergeable, so weeks or months can be
+    estimated from stored day sketches without rescanning events.
+    """
     ev = read_table(spark, data_dir, "web_events")
     return ev.groupBy(utc_date("event_ts").alias("event_date")).agg(
-        F.approx_count_distinct("device_id", rsd=0.01).cast("bigint").alias("visitors"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("device_id", lg_config_k)).cast("bigint").alias("visitors"))
 
 
 def stratified_event_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01,
