@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir
-from tidemark.plans import events, fx, loyalty, orders, revenue, shoppers, star
+from tidemark.plans import catalog, events, fx, loyalty, orders, revenue, reviews, shoppers, star
 
 CASES = [
     (star.revenue_by_region_year, star.REVENUE_BY_REGION_YEAR_SQL),
@@ -42,6 +42,15 @@ CASES = [
     (loyalty.shoppers_active_either_year, loyalty.SHOPPERS_ACTIVE_EITHER_YEAR_SQL),
     (loyalty.shoppers_lapsed, loyalty.SHOPPERS_LAPSED_SQL),
     (loyalty.monthly_cohort_retention, loyalty.MONTHLY_COHORT_RETENTION_SQL),
+    (orders.orders_current, orders.ORDERS_CURRENT_SQL),
+    (orders.order_status_durations, orders.ORDER_STATUS_DURATIONS_SQL),
+    (orders.ingest_order_lines, orders.INGEST_ORDER_LINES_SQL),
+    (fx.fx_rates_daily_filled, fx.FX_RATES_DAILY_FILLED_SQL),
+    (catalog.category_path_levels, catalog.CATEGORY_PATH_LEVELS_SQL),
+    (catalog.product_tag_counts, catalog.PRODUCT_TAG_COUNTS_SQL),
+    (reviews.rating_histograms, reviews.RATING_HISTOGRAMS_SQL),
+    (reviews.product_rating_vs_returns, reviews.PRODUCT_RATING_VS_RETURNS_SQL),
+    (shoppers.orders_with_shopper_asof, shoppers.ORDERS_WITH_SHOPPER_ASOF_SQL),
 ]
 
 

@@ -60,3 +60,24 @@ def product_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return tagged.groupBy("tag").agg(
         F.count(F.lit(1)).cast("bigint").alias("products"),
         F.count(F.when(F.col("is_active"), F.lit(1))).cast("bigint").alias("active_products"))
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------------------
+
+CATEGORY_PATH_LEVELS_SQL = """
+WITH p AS (
+  SELECT product_id,
+         coalesce(list_filter(list_transform(string_split_regex(category_path, '[>/]'), lambda x: trim(x)),
+                              lambda x: x <> ''), []) AS levels
+  FROM products)
+SELECT product_id, levels[1] AS level1, levels[2] AS level2, levels[3] AS level3,
+       CAST(len(levels) AS INTEGER) AS depth, levels
+FROM p
+"""
+
+PRODUCT_TAG_COUNTS_SQL = """
+WITH t AS (
+  SELECT DISTINCT product_id, is_active, lower(trim(tag)) AS tag FROM products, unnest(tags) AS u(tag))
+SELECT tag, CAST(count(*) AS BIGINT) AS products, CAST(count(*) FILTER (WHERE is_active) AS BIGINT) AS active_products
+FROM t WHERE tag IS NOT NULL AND tag <> '' GROUP BY tag
+"""

@@ -105,3 +105,14 @@ SELECT currency, rate_date,
 FROM fx_rates WHERE usd_per_unit IS NOT NULL
 GROUP BY currency, rate_date
 """
+
+FX_RATES_DAILY_FILLED_SQL = """
+WITH pub AS (
+  SELECT currency, rate_date, arg_max(usd_per_unit, (published_ts, usd_per_unit)) AS r
+  FROM fx_rates WHERE usd_per_unit IS NOT NULL GROUP BY ALL),
+cal AS (
+  SELECT currency, CAST(unnest(generate_series(min(rate_date), DATE '2026-12-31', INTERVAL 1 DAY)) AS DATE) AS day
+  FROM pub GROUP BY currency)
+SELECT cal.currency, cal.day, pub.r AS usd_per_unit, pub.rate_date AS source_date, pub.rate_date < cal.day AS filled
+FROM cal ASOF JOIN pub ON cal.currency = pub.currency AND cal.day >= pub.rate_date
+"""

@@ -335,3 +335,28 @@ x AS (
 SELECT *, CAST(order_total - expected_total AS DECIMAL(18,2)) AS difference FROM x
 WHERE abs(order_total - expected_total) > 1.00
 """
+
+ORDERS_CURRENT_SQL = "WITH " + ORDER_CTES_SQL + """,
+vc AS (SELECT order_id, count(DISTINCT (updated_ts, st)) AS version_count FROM versions GROUP BY order_id)
+SELECT c.order_id, c.shopper_id, c.order_ts, c.updated_ts, c.st AS status, c.channel, c.currency, c.order_total,
+       c.shipping_fee, c.campaign_code, CAST(vc.version_count AS BIGINT) AS version_count
+FROM cur c JOIN vc USING (order_id)
+"""
+
+ORDER_STATUS_DURATIONS_SQL = "WITH " + ORDER_CTES_SQL + """,
+dv AS (SELECT DISTINCT order_id, updated_ts, st, rk FROM versions),
+nx AS (
+  SELECT *, lead(st) OVER w AS next_status, lead(updated_ts) OVER w AS left_ts
+  FROM dv WINDOW w AS (PARTITION BY order_id ORDER BY updated_ts, rk))
+SELECT order_id, st AS status, updated_ts AS entered_ts, next_status, left_ts,
+       (epoch_us(left_ts) - epoch_us(updated_ts)) / 1e6 AS seconds
+FROM nx WHERE left_ts IS NOT NULL
+"""
+
+INGEST_ORDER_LINES_SQL = "WITH " + ORDER_CTES_SQL + """
+SELECT order_id, line_no, product_id, quantity, unit_price, discount_pct, tax_rate,
+       lower(trim(line_status)) AS line_status, ship_ts,
+       CAST(CAST(quantity AS DECIMAL(10,0)) * unit_price * CAST(100 - discount_pct AS DECIMAL(10,0)) * 0.01
+            AS DECIMAL(18,4)) AS net_amount
+FROM clean WHERE order_id IN (SELECT order_id FROM web_orders)
+"""

@@ -106,3 +106,25 @@ def reposted_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_n") > 1)
     return keyed.join(originals, keys).filter(F.col("review_id") != F.col("_orig.review_id")).select(
         "review_id", F.col("_orig.review_id").alias("original_review_id"), "product_id", "shopper_id", "review_ts")
+
+
+# --- reference SQL (DuckDB) -----------------------------------------------------------------
+
+RATING_HISTOGRAMS_SQL = """
+SELECT product_id,
+       [count(*) FILTER (WHERE rating = 1), count(*) FILTER (WHERE rating = 2), count(*) FILTER (WHERE rating = 3),
+        count(*) FILTER (WHERE rating = 4), count(*) FILTER (WHERE rating = 5)]::BIGINT[] AS histogram,
+       CAST(count(*) AS BIGINT) AS reviews, avg(rating) AS mean_rating
+FROM product_reviews WHERE rating BETWEEN 1 AND 5 GROUP BY product_id
+"""
+
+PRODUCT_RATING_VS_RETURNS_SQL = """
+WITH r AS (SELECT product_id, count(*) AS n, avg(rating) AS a FROM product_reviews
+           WHERE rating BETWEEN 1 AND 5 GROUP BY ALL),
+l AS (SELECT product_id, count(*) AS n, count(*) FILTER (WHERE lower(trim(line_status)) = 'returned') AS ret
+      FROM (SELECT DISTINCT ON (order_id, line_no) * FROM order_lines) WHERE quantity > 0 GROUP BY ALL)
+SELECT p.product_id, CAST(coalesce(r.n, 0) AS BIGINT) AS reviews, r.a AS avg_rating,
+       CAST(coalesce(l.n, 0) AS BIGINT) AS lines, CAST(coalesce(l.ret, 0) AS BIGINT) AS returned_lines,
+       CASE WHEN coalesce(l.n, 0) > 0 THEN l.ret / l.n END AS return_rate
+FROM products p LEFT JOIN r USING (product_id) LEFT JOIN l USING (product_id)
+"""

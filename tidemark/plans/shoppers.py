@@ -239,3 +239,24 @@ SELECT shopper_id, CAST(version AS INTEGER) AS version, email, full_name, countr
        valid_to, valid_to IS NULL AS is_current
 FROM vers
 """
+
+ORDERS_WITH_SHOPPER_ASOF_SQL = "WITH " + ACCOUNT_VERSIONS_CTES_SQL + """,
+versions AS (
+  SELECT *, CASE lower(trim(status)) WHEN 'placed' THEN 1 WHEN 'paid' THEN 2 WHEN 'shipped' THEN 3
+              WHEN 'delivered' THEN 4 WHEN 'returned' THEN 5 WHEN 'cancelled' THEN 6 ELSE 0 END AS rk
+  FROM web_orders),
+cur AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY updated_ts DESC, rk DESC,
+      shopper_id DESC NULLS LAST, order_ts DESC NULLS LAST, channel DESC NULLS LAST, currency DESC NULLS LAST,
+      order_total DESC NULLS LAST, shipping_fee DESC NULLS LAST, campaign_code DESC NULLS LAST) AS rn
+    FROM versions) WHERE rn = 1 AND shopper_id IS NOT NULL),
+hit AS (
+  SELECT c.order_id, arg_max((v.email, v.country_code, v.segment), coalesce(v.change_id, -1)) AS a
+  FROM cur c JOIN vers v ON v.shopper_id = c.shopper_id AND v.valid_from <= c.order_ts
+   AND (v.valid_to IS NULL OR c.order_ts < v.valid_to)
+  GROUP BY c.order_id)
+SELECT c.order_id, c.shopper_id, c.order_ts, h.a[1] AS email, h.a[2] AS country_code, h.a[3] AS segment,
+       h.a IS NOT NULL AS found
+FROM cur c LEFT JOIN hit h USING (order_id)
+"""
