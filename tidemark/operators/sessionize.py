@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.rangejoin import time_bucket
+from tidemark.session import checkpoint_root
 
 _MERGE = {"sum": F.sum, "min": F.min, "max": F.max}
 
@@ -48,6 +49,10 @@ def sessionize(events: DataFrame, key: str, ts: str, gap_seconds: int,
     pieces = ev.groupBy(key, "_bucket", "_local").agg(
         F.min(ts).alias("_first"), F.max(ts).alias("_last"),
         *[agg.alias(name) for name, agg, _ in measures])
+    # Pieces feed both the bucket summary and the final merge; checkpointing them (a
+    # table far smaller than the events) keeps the events from being read and sorted twice.
+    checkpoint_root(events.sparkSession)
+    pieces = pieces.checkpoint()
 
     buckets = pieces.groupBy(key, "_bucket").agg(
         F.min("_first").alias("_b_first"), F.max("_last").alias("_b_last"),

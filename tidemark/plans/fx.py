@@ -57,9 +57,14 @@ def rates_asof(keys: DataFrame, fx_rates: DataFrame) -> DataFrame:
 
 
 def with_usd_rate(df: DataFrame, fx_rates: DataFrame, currency: str = "currency",
-                  day: str = "order_date") -> DataFrame:
-    """Add ``usd_rate``, the as-of rate of each row's currency on its day."""
-    keys = df.select(F.col(currency).alias("currency"), F.col(day).alias("day"))
+                  day: str = "order_date", keys: DataFrame | None = None) -> DataFrame:
+    """Add ``usd_rate``, the as-of rate of each row's currency on its day.
+
+    ``keys`` (columns currency, day) may name a superset of the (currency, day) pairs
+    of ``df`` taken from a cheaper source, so ``df`` itself is not computed twice.
+    """
+    if keys is None:
+        keys = df.select(F.col(currency).alias("currency"), F.col(day).alias("day"))
     rates = rates_asof(keys, fx_rates).withColumnRenamed("currency", "_cur").withColumnRenamed("day", "_day")
     joined = df.join(rates, (df[currency] == rates["_cur"]) & (df[day] == rates["_day"]), "left")
     return joined.drop("_cur", "_day")

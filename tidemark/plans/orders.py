@@ -82,11 +82,16 @@ def order_values(web_orders: DataFrame, order_lines: DataFrame, products: DataFr
     valued = orders.join(net, "order_id")
     if fx_rates is None:
         return valued
-    valued = with_usd_rate(valued, fx_rates)
+    valued = with_usd_rate(valued, fx_rates, keys=order_rate_keys(web_orders))
     return valued.withColumn(
         "net_usd", F.round(F.col("net_amount") * F.col("usd_rate"), 2).cast("decimal(18,2)"))
 
 
+def order_rate_keys(web_orders: DataFrame) -> DataFrame:
+    """Every (currency, UTC order day) of any order version: the days a rate may be needed."""
+    return web_orders.select("currency", utc_date("order_ts").alias("day"))
+
+
 def _read(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, n) for n in names]
 

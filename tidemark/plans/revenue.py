@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import category_parts, month_start, strip_ws, utc_date, utc_year
 from tidemark.operators import global_position, top_k_per_group
-from tidemark.plans.orders import ORDER_CTES_SQL, clean_lines, line_net, live_orders, order_values
+from tidemark.plans.orders import ORDER_CTES_SQL, clean_lines, line_net, live_orders, order_rate_keys, order_values
 from tidemark.plans.fx import with_usd_rate
 from tidemark.sources import read_table
 
@@ -91,7 +91,8 @@ def usd_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     web_orders, order_lines, products, fx_rates = _tables(
         spark, data_dir, "web_orders", "order_lines", "products", "fx_rates")
     orders = live_orders(web_orders, ["order_ts", "currency"]).withColumn("order_date", utc_date("order_ts"))
-    orders = with_usd_rate(orders, fx_rates).filter(F.col("usd_rate").isNotNull()).select("order_id", "usd_rate")
+    orders = (with_usd_rate(orders, fx_rates, keys=order_rate_keys(web_orders))
+              .filter(F.col("usd_rate").isNotNull()).select("order_id", "usd_rate"))
     lines = clean_lines(order_lines, products).select(
         "order_id", "product_id", "quantity", line_net().alias("_net"))
     return lines.join(orders, "order_id").select(
