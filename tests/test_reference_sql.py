@@ -51,6 +51,14 @@ CASES = [
     (reviews.rating_histograms, reviews.RATING_HISTOGRAMS_SQL),
     (reviews.product_rating_vs_returns, reviews.PRODUCT_RATING_VS_RETURNS_SQL),
     (shoppers.orders_with_shopper_asof, shoppers.ORDERS_WITH_SHOPPER_ASOF_SQL),
+    (shoppers.ingest_shopper_updates, shoppers.INGEST_SHOPPER_UPDATES_SQL),
+    (shoppers.top_shoppers_per_country, shoppers.TOP_SHOPPERS_PER_COUNTRY_SQL),
+    (reviews.ingest_product_reviews, reviews.INGEST_PRODUCT_REVIEWS_SQL),
+    (reviews.reposted_reviews, reviews.REPOSTED_REVIEWS_SQL),
+    (catalog.catalog_normalized, catalog.CATALOG_NORMALIZED_SQL),
+    (events.product_conversion, events.PRODUCT_CONVERSION_SQL),
+    (events.campaign_touches_from_urls, events.CAMPAIGN_TOUCHES_FROM_URLS_SQL),
+    (loyalty.shopper_order_history, loyalty.SHOPPER_ORDER_HISTORY_SQL),
 ]
 
 

@@ -81,3 +81,17 @@ WITH t AS (
 SELECT tag, CAST(count(*) AS BIGINT) AS products, CAST(count(*) FILTER (WHERE is_active) AS BIGINT) AS active_products
 FROM t WHERE tag IS NOT NULL AND tag <> '' GROUP BY tag
 """
+
+CATALOG_NORMALIZED_SQL = """
+WITH p AS (
+  SELECT product_id, upper(trim(sku)) AS sku, trim(title) AS title, nullif(trim(brand), '') AS brand,
+         nullif(array_to_string(list_filter(list_transform(string_split_regex(category_path, '[>/]'),
+                                                           lambda x: lower(trim(x))), lambda x: x <> ''), ' > '), '')
+           AS category,
+         list_price,
+         coalesce(list_sort(list_distinct(list_filter(list_transform(tags, lambda t: lower(trim(t))),
+                                                      lambda t: t IS NOT NULL AND t <> ''))), []) AS tags,
+         dimensions.weight_g AS weight_g, is_active
+  FROM products)
+SELECT *, count(*) OVER (PARTITION BY sku) > 1 AS sku_conflict FROM p
+"""

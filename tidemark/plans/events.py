@@ -18,7 +18,7 @@ from tidemark.operators import (
     asof_latest, connected_components, first_by, sessionize, time_range_join, top_k_per_group,
 )
 from tidemark.operators.sample import stratified_sample
-from tidemark.plans.orders import current_orders, distinct_lines, live_orders
+from tidemark.plans.orders import ORDER_CTES_SQL, current_orders, distinct_lines, live_orders
 from tidemark.session import checkpoint_root
 from tidemark.sources import read_table
 
@@ -383,3 +383,39 @@ SELECT CAST(timezone('UTC', start) AS DATE) AS session_date, CAST(count(*) AS BI
        CAST(count(*) FILTER (WHERE pu) AS BIGINT) AS with_purchase
 FROM ss GROUP BY ALL
 """
+
+PRODUCT_CONVERSION_SQL = "WITH " + ORDER_CTES_SQL + "," + UNIQUE_EVENTS_CTE_SQL + """,
+s AS (
+  SELECT product_id, count(DISTINCT device_id) FILTER (WHERE t = 'product_view') AS v,
+         count(DISTINCT device_id) FILTER (WHERE t = 'add_to_cart') AS c
+  FROM ev WHERE product_id IS NOT NULL GROUP BY ALL),
+b AS (
+  SELECT l.product_id, count(DISTINCT l.order_id) AS n FROM dlines l JOIN cur USING (order_id)
+  WHERE cur.st <> 'cancelled' AND l.quantity > 0 GROUP BY ALL)
+SELECT p.product_id, CAST(coalesce(s.v, 0) AS BIGINT) AS viewers, CAST(coalesce(s.c, 0) AS BIGINT) AS carters,
+       CAST(coalesce(b.n, 0) AS BIGINT) AS orders,
+       CASE WHEN coalesce(s.v, 0) > 0 THEN coalesce(b.n, 0) / s.v END AS view_to_order
+FROM products p LEFT JOIN s USING (product_id) LEFT JOIN b USING (product_id)
+"""
+
+CAMPAIGN_TOUCHES_FROM_URLS_SQL = "WITH " + UNIQUE_EVENTS_CTE_SQL + """,
+q AS (
+  SELECT *, CASE WHEN strpos(page_url, '?') > 0 THEN string_split(substr(page_url, strpos(page_url, '?') + 1), '&')
+                 ELSE [] END AS params
+  FROM ev),
+p AS (
+  SELECT *,
+         list_filter(params, lambda x: split_part(x, '=', 1) = 'utm_source')[1] AS src_p,
+         list_filter(params, lambda x: split_part(x, '=', 1) = 'utm_campaign')[1] AS cmp_p
+  FROM q),
+v AS (
+  SELECT *,
+         CASE WHEN src_p IS NULL THEN NULL WHEN strpos(src_p, '=') > 0
+              THEN trim(substr(src_p, strpos(src_p, '=') + 1)) ELSE '' END AS utm_source,
+         CASE WHEN cmp_p IS NULL THEN NULL WHEN strpos(cmp_p, '=') > 0
+              THEN upper(trim(substr(cmp_p, strpos(cmp_p, '=') + 1))) ELSE '' END AS utm_campaign
+  FROM p)
+SELECT event_id, event_ts, device_id, shopper_id, utm_source, utm_campaign,
+       utm_campaign IN (SELECT campaign_code FROM campaigns) AS known
+FROM v WHERE utm_campaign IS NOT NULL AND utm_campaign <> ''
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import month_start, utc_year
 from tidemark.plans.orders import ORDER_CTES_SQL as _ORDER_CTES
 from tidemark.plans.orders import live_orders
+from tidemark.plans.revenue import VALUED_ORDERS_CTES_SQL as _VALUED
 from tidemark.plans.revenue import valued_orders
 from tidemark.sources import read_table
 
@@ -113,3 +114,15 @@ SELECT a.cohort_month, a.month_offset, CAST(a.active_shoppers AS BIGINT) AS acti
        CAST(sz.cohort_size AS BIGINT) AS cohort_size, a.active_shoppers / sz.cohort_size AS retention
 FROM a JOIN sz USING (cohort_month)
 """
+
+SHOPPER_ORDER_HISTORY_SQL = "WITH " + _VALUED + """
+SELECT shopper_id, order_id, order_ts, net_usd,
+       CAST(row_number() OVER (PARTITION BY shopper_id ORDER BY order_ts, order_id) AS INTEGER) AS order_seq,
+       CAST(sum(net_usd) OVER (PARTITION BY shopper_id ORDER BY order_ts, order_id
+                               ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(28,2)) AS running_usd,
+       lag(net_usd) OVER (PARTITION BY shopper_id ORDER BY order_ts, order_id) AS prev_usd,
+       (epoch_us(order_ts) - epoch_us(lag(order_ts) OVER (PARTITION BY shopper_id ORDER BY order_ts, order_id)))
+         / 86400000000.0 AS days_since_prev,
+       CAST(dense_rank() OVER (PARTITION BY shopper_id ORDER BY net_usd DESC) AS INTEGER) AS spend_rank
+FROM vusd WHERE shopper_id IS NOT NULL AND net_usd IS NOT NULL
+"""

@@ -128,3 +128,27 @@ SELECT p.product_id, CAST(coalesce(r.n, 0) AS BIGINT) AS reviews, r.a AS avg_rat
        CASE WHEN coalesce(l.n, 0) > 0 THEN l.ret / l.n END AS return_rate
 FROM products p LEFT JOIN r USING (product_id) LEFT JOIN l USING (product_id)
 """
+
+INGEST_PRODUCT_REVIEWS_SQL = """
+WITH r AS (
+  SELECT *, regexp_replace(regexp_replace(nfc_normalize(body), '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g') AS b
+  FROM product_reviews
+  WHERE product_id IN (SELECT product_id FROM products) AND rating BETWEEN 1 AND 5
+    AND regexp_replace(body, '^\\s+|\\s+$', '', 'g') <> '')
+SELECT review_id, product_id, shopper_id, rating, review_ts, helpful_votes,
+       CASE WHEN lower(trim(lang)) IN ('en', 'de', 'es', 'fr') THEN lower(trim(lang)) END AS lang,
+       b AS body_clean, CAST(length(b) AS INTEGER) AS body_chars
+FROM r
+"""
+
+REPOSTED_REVIEWS_SQL = """
+WITH k AS (
+  SELECT review_id, product_id, shopper_id, review_ts,
+         regexp_replace(regexp_replace(lower(nfc_normalize(body)), '^\\s+|\\s+$', '', 'g'), '\\s+', ' ', 'g') AS b
+  FROM product_reviews WHERE shopper_id IS NOT NULL),
+o AS (
+  SELECT product_id, shopper_id, b, arg_min(review_id, (review_ts, review_id)) AS orig
+  FROM k WHERE b <> '' GROUP BY ALL)
+SELECT k.review_id, o.orig AS original_review_id, k.product_id, k.shopper_id, k.review_ts
+FROM k JOIN o USING (product_id, shopper_id, b) WHERE k.review_id <> o.orig
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import nfc, strip_ws
 from tidemark.operators import first_by, top_k_per_group
 from tidemark.plans.orders import live_orders, write_keyed
+from tidemark.plans.revenue import VALUED_ORDERS_CTES_SQL as _VALUED
 from tidemark.plans.revenue import shopper_spend
 from tidemark.session import table_dir
 from tidemark.sources import read_table
@@ -185,7 +186,8 @@ def ingest_shopper_updates(spark: SparkSession, data_dir: str) -> DataFrame:
         checked.filter(F.col("reason").isNotNull()).write.mode("overwrite").parquet(bad_path)
         valid = checked.filter(F.col("reason").isNull())
         clean = first_by(valid, ["change_id"], ["ingest_ts"],
-                         ["shopper_id", "op", *ATTRIBUTES, "changed_ts", "ingest_ts"])
+                         ["shopper_id", "op", *ATTRIBUTES, "changed_ts", "ingest_ts"],
+                         tiebreak=["shopper_id", "op", *ATTRIBUTES, "changed_ts"])
         clean = clean.withColumn("late", F.col("ingest_ts") > F.col("changed_ts") + F.expr("INTERVAL 1 HOUR"))
         write_keyed(clean.select("change_id", "shopper_id", "op", *ATTRIBUTES, "changed_ts", "ingest_ts", "late"),
                     clean_path, "change_id")
@@ -260,3 +262,31 @@ SELECT c.order_id, c.shopper_id, c.order_ts, h.a[1] AS email, h.a[2] AS country_
        h.a IS NOT NULL AS found
 FROM cur c LEFT JOIN hit h USING (order_id)
 """
+
+INGEST_SHOPPER_UPDATES_SQL = """
+WITH c AS (SELECT * REPLACE (upper(trim(op)) AS op) FROM shopper_updates),
+v AS (
+  SELECT * FROM c
+  WHERE op IN ('I', 'U', 'D') AND change_id IS NOT NULL AND shopper_id IS NOT NULL AND changed_ts IS NOT NULL
+    AND NOT (op IN ('I', 'U') AND coalesce(email, full_name, country_code, segment) IS NULL)),
+one AS (
+  SELECT DISTINCT ON (change_id) * FROM v
+  ORDER BY change_id, ingest_ts, shopper_id NULLS FIRST, op NULLS FIRST, email NULLS FIRST, full_name NULLS FIRST,
+    country_code NULLS FIRST, segment NULLS FIRST, changed_ts NULLS FIRST)
+SELECT change_id, shopper_id, op, email, full_name, country_code, segment, changed_ts, ingest_ts,
+       ingest_ts > changed_ts + INTERVAL 1 HOUR AS late
+FROM one
+"""
+
+TOP_SHOPPERS_PER_COUNTRY_SQL = "WITH " + _VALUED + """,
+acc AS (""" + SHOPPERS_CURRENT_SQL + """),
+spend AS (
+  SELECT shopper_id, CAST(sum(net_usd) AS DECIMAL(28,2)) AS total_usd FROM vusd
+  WHERE usd_rate IS NOT NULL AND shopper_id IS NOT NULL GROUP BY shopper_id),
+r AS (
+  SELECT upper(trim(acc.country_code)) AS country, s.shopper_id, s.total_usd,
+         row_number() OVER (PARTITION BY upper(trim(acc.country_code)) ORDER BY s.total_usd DESC, s.shopper_id)
+           AS position
+  FROM spend s LEFT JOIN acc USING (shopper_id))
+SELECT country, CAST(position AS INTEGER) AS position, shopper_id, total_usd FROM r WHERE position <= 10
+"""
