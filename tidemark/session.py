@@ -45,15 +45,16 @@ def _join(root: str, *parts: str) -> str:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session, registering it if needed."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        if current:
-            return current
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
+    """The shared checkpoint folder named by the session, registering it if needed.
+
+    When the session names none, a folder under the job output root (the shared
+    warehouse) is registered instead, never a machine-local temporary folder.
+    """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    root = spark.conf.get("spark.checkpoint.dir", None) or _join(output_root(spark), "_checkpoints")
+    spark.sparkContext.setCheckpointDir(root)
     return root
 
 
