@@ -253,3 +253,48 @@ def test_event_ingest_accounts_for_every_row(spark, scale):
     assert set(good_ids) | bad_ids == raw_ids
     rerun = ingest.ingest_web_events(spark, folder)
     assert rerun.count() == len(good_ids)
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_top_search_terms_monthly_brute_force(spark, scale):
+    folder = data_dir(scale)
+    ev = _events(folder)
+    ev = ev[ev["t"] == "search"]
+    searches, devices = Counter(), defaultdict(set)
+    for ts, dev, props in zip(ev["event_ts"], ev["device_id"], ev["props"]):
+        obj = _json_object(props)
+        if not isinstance(obj, dict) or not isinstance(obj.get("query"), str):
+            continue
+        term = re.sub(r"\s+", " ", unicodedata.normalize("NFC", obj["query"]).lower().strip())
+        if term:
+            key = (ts.date().replace(day=1), term)
+            searches[key] += 1
+            devices[key].add(dev)
+    by_month = defaultdict(list)
+    for (month, term), n in searches.items():
+        by_month[month].append((-n, term.encode("utf-8"), term))
+    want = {}
+    for month, items in by_month.items():
+        for pos, (neg, _, term) in enumerate(sorted(items)[:20], start=1):
+            want[(month, pos)] = (term, -neg, len(devices[(month, term)]))
+    got = {(r["month"], r["position"]): (r["term"], r["searches"], r["devices"])
+           for r in events.top_search_terms_monthly(spark, folder).collect()}
+    assert got == want
+
+
+@pytest.mark.parametrize("scale", SCALES)
+def test_stitched_daily_active_identities_brute_force(spark, scale):
+    folder = data_dir(scale)
+    identity = {r["device_id"]: r["identity_id"] for r in events.device_identity_graph(spark, folder).collect()}
+    raw = pd.read_parquet(f"{folder}/web_events.parquet", columns=["event_ts", "device_id"])
+    active, lone = defaultdict(set), defaultdict(set)
+    for ts, dev in zip(raw["event_ts"], raw["device_id"]):
+        ident = identity[dev]
+        key = ("i", ident) if ident is not None else ("d", dev)
+        active[ts.date()].add(key)
+        if ident is None:
+            lone[ts.date()].add(key)
+    want = {d: (len(a), len(lone[d])) for d, a in active.items()}
+    got = {r["event_date"]: (r["active"], r["anonymous_only"])
+           for r in events.stitched_daily_active_identities(spark, folder).collect()}
+    assert got == want
