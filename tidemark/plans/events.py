@@ -80,6 +80,10 @@ def busiest_devices_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: the three devices with most events per day and their share of the day."""
     ev = _events(spark, data_dir, ["device_id", "event_ts"]).withColumn("event_date", utc_date("event_ts"))
     per = ev.groupBy("event_date", "device_id").agg(F.count(F.lit(1)).alias("events"))
+    # Both the ranking and the day totals read the per-device counts; checkpointing
+    # them once keeps the event dedup from running twice.
+    checkpoint_root(spark)
+    per = per.checkpoint()
     days = per.groupBy("event_date").agg(F.sum("events").alias("_day"))
     top = top_k_per_group(per, ["event_date"], [F.col("events").desc(), F.col("device_id").asc()], 3)
     return top.join(days, "event_date").select(
