@@ -59,6 +59,7 @@ CASES = [
     (events.product_conversion, events.PRODUCT_CONVERSION_SQL),
     (events.campaign_touches_from_urls, events.CAMPAIGN_TOUCHES_FROM_URLS_SQL),
     (loyalty.shopper_order_history, loyalty.SHOPPER_ORDER_HISTORY_SQL),
+    (shoppers.shopper_profile, shoppers.SHOPPER_PROFILE_SQL),
 ]
 
 

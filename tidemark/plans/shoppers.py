@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from tidemark.functions import nfc, strip_ws
 from tidemark.operators import first_by, top_k_per_group
 from tidemark.plans.orders import live_orders, write_keyed
+from tidemark.plans.events import UNIQUE_EVENTS_CTE_SQL as _EVENTS_CTE
+from tidemark.plans.orders import ORDER_CTES_SQL as _ORDER_CTES
 from tidemark.plans.revenue import VALUED_ORDERS_CTES_SQL as _VALUED
 from tidemark.plans.revenue import shopper_spend
 from tidemark.session import table_dir
@@ -290,3 +292,17 @@ r AS (
   FROM spend s LEFT JOIN acc USING (shopper_id))
 SELECT country, CAST(position AS INTEGER) AS position, shopper_id, total_usd FROM r WHERE position <= 10
 """
+
+SHOPPER_PROFILE_SQL = "WITH " + _ORDER_CTES + "," + _EVENTS_CTE + """,
+acc AS (""" + SHOPPERS_CURRENT_SQL + """),
+o AS (
+  SELECT shopper_id, count(*) AS n, min(order_ts) AS f, max(order_ts) AS l FROM cur
+  WHERE st <> 'cancelled' AND shopper_id IS NOT NULL GROUP BY ALL),
+e AS (
+  SELECT shopper_id, count(*) AS n, count(DISTINCT device_id) AS d, max(event_ts) AS m FROM ev
+  WHERE shopper_id IS NOT NULL GROUP BY ALL)
+SELECT a.shopper_id, upper(trim(a.country_code)) AS country_code, CAST(coalesce(o.n, 0) AS BIGINT) AS orders,
+       o.f AS first_order_ts, o.l AS last_order_ts, CAST(coalesce(e.n, 0) AS BIGINT) AS events,
+       CAST(coalesce(e.d, 0) AS BIGINT) AS devices, e.m AS last_seen_ts
+FROM acc a LEFT JOIN o USING (shopper_id) LEFT JOIN e USING (shopper_id)
+"""
