@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.tokens import text_encoder, with_end
+from tidemark.llm.tokens import in_slices, text_encoder, with_end
 
 CAPACITY = 2048
 OPEN_SEQUENCES = 65_536
@@ -37,7 +37,7 @@ def cut_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer_path)
-        for batch in batches:
+        for batch in in_slices(batches):
             ids, offsets = with_end(*encoder.encode(batch.column(1)), end_id)
             lengths = np.diff(offsets)
             pieces = -(-lengths // capacity)

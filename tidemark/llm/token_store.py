@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.storage import new_folder
-from tidemark.llm.tokens import text_encoder, with_end
+from tidemark.llm.tokens import in_slices, text_encoder, with_end
 
 KEYS_PER_BUCKET = 20_000
 #: Places per key in each bit array of the cascade.
@@ -118,7 +118,7 @@ def write_store(docs: DataFrame, root: str, tokenizer_path: str, end_id: int = 2
         store, path = fs.FileSystem.from_uri(folder)
         store.create_dir(path)
         with store.open_output_stream(f"{path}/{name}") as out:
-            for batch in batches:
+            for batch in in_slices(batches):
                 ids, offsets = with_end(*encoder.encode(batch.column(1)), end_id)
                 out.write(ids.astype(encoder.dtype).tobytes())
                 n = batch.num_rows

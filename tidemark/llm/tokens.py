@@ -10,6 +10,7 @@ The ids equal those of encoding each text as a whole.
 from __future__ import annotations
 
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -31,7 +32,7 @@ def _strings(array: pa.Array) -> list[str]:
 class TextEncoder:
     """Encodes Arrow string arrays with a byte-level BPE tokenizer file."""
 
-    def __init__(self, path: str, cached_words: int = 1_000_000):
+    def __init__(self, path: str, cached_words: int = 300_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         #: The same merges without the search for word boundaries, for strings that are one word.
@@ -114,3 +115,10 @@ def text_encoder(path: str) -> TextEncoder:
 def with_end(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The same ids with ``end_id`` after each document, and the new offsets."""
     return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
+
+
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches small enough for the arrays that encoding needs."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
