@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidemark.functions import event_type_norm
 from tidemark.session import state_dir, table_dir
 from tidemark.streaming.feeds import (
-    feed_stream, read_version_log, run_available, version_log_writer,
+    table_stream, read_version_log, run_available, version_log_writer,
 )
 
 #: Bump when a job's streaming plan changes, so old checkpoints are not reused.
@@ -22,7 +22,7 @@ def _paths(spark: SparkSession, job: str, data_dir: str) -> tuple[str, str]:
 
 
 def _table_feed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return feed_stream(spark, data_dir, table, glob=f"{table}.parquet")
+    return table_stream(spark, data_dir, table)
 
 
 def _typed(events: DataFrame) -> DataFrame:
@@ -34,11 +34,10 @@ def _typed(events: DataFrame) -> DataFrame:
 def windowed_counts(events: DataFrame, width: str, slide: str | None = None) -> DataFrame:
     """Distinct events per normalized type in event-time windows, with a two-hour watermark.
 
-    Copies of an event are dropped while the watermark still holds them; a copy that
-    arrives later is behind the watermark and is dropped by the window aggregation.
+    Copies of an event may carry another event_ts, so every id is remembered for good: the
+    state holds one id per event and belongs in the RocksDB state store.
     """
-    deduped = (_typed(events).withWatermark("event_ts", LATENESS)
-               .dropDuplicatesWithinWatermark(["event_id"]))
+    deduped = _typed(events).withWatermark("event_ts", LATENESS).dropDuplicates(["event_id"])
     window = F.window("event_ts", width, slide) if slide else F.window("event_ts", width)
     return deduped.groupBy(window.alias("w"), "event_type").agg(F.count(F.lit(1)).alias("events")).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "event_type",
@@ -151,7 +150,7 @@ def purchase_view_pairs(purchase_feed: DataFrame, view_feed: DataFrame) -> DataF
     """
     def side(feed: DataFrame, kind: str, prefix: str) -> DataFrame:
         typed = _typed(feed).filter(F.col("event_type") == kind).withWatermark("event_ts", LATENESS)
-        typed = typed.dropDuplicatesWithinWatermark(["event_id"])
+        typed = typed.dropDuplicates(["event_id"])
         return typed.select(F.col("event_id").alias(f"{prefix}_event_id"), F.col("device_id").alias(f"{prefix}_device"),
                             F.col("event_ts").alias(f"{prefix}_ts"), F.col("product_id").alias(f"{prefix}_product"))
 

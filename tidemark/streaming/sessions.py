@@ -21,7 +21,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from tidemark.functions import event_type_norm
 from tidemark.session import state_dir, table_dir
 from tidemark.streaming.feeds import (
-    DELETED_COLUMN, feed_stream, read_version_log, run_available, version_log_writer,
+    DELETED_COLUMN, table_stream, read_version_log, run_available, version_log_writer,
 )
 
 STATE_VERSION = "v1"
@@ -93,7 +93,7 @@ def session_updates(events: DataFrame) -> DataFrame:
     """Session upserts and deletions per device from a stream of events (two-hour watermark)."""
     typed = (events.withColumn("event_type", event_type_norm("event_type"))
              .withWatermark("event_ts", "2 hours")
-             .dropDuplicatesWithinWatermark(["event_id"])
+             .dropDuplicates(["event_id"])
              .select("device_id", "event_ts", F.unix_micros("event_ts").alias("ts_us"), "shopper_id",
                      (F.col("event_type") == "purchase").cast("int").alias("buy")))
     return typed.groupBy("device_id").applyInPandasWithState(
@@ -115,5 +115,5 @@ def device_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     job = f"device_sessions_stream-{STATE_VERSION}"
     checkpoint = state_dir(spark, job, data_dir, "checkpoint")
     sink = table_dir(spark, job, data_dir, "sink")
-    run_sessions(feed_stream(spark, data_dir, "web_events", glob="web_events.parquet"), checkpoint, sink)
+    run_sessions(table_stream(spark, data_dir, "web_events"), checkpoint, sink)
     return read_sessions(spark, sink)
