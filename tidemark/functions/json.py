@@ -11,16 +11,28 @@ def _col(c) -> Column:
 
 
 def _object_text(c) -> Column:
-    """True when the text is one JSON object: braces outermost and Spark can list its keys."""
-    text = _col(c)
-    bare = F.trim(text, F.lit(" \t\r\n"))
+    """True when the text is one JSON object and nothing else; keys may repeat.
+
+    Wrapped in brackets, it must parse as an array of exactly one object. The parser
+    otherwise stops after the first value and ignores what follows.
+    """
+    bare = F.trim(_col(c), F.lit(" \t\r\n"))
+    parsed = F.from_json(F.concat(F.lit("["), bare, F.lit("]")), "array<map<string,string>>",
+                         {"allowSingleQuotes": "false"})
     return (F.startswith(bare, F.lit("{")) & F.endswith(bare, F.lit("}"))
-            & F.json_object_keys(text).isNotNull())
+            & F.coalesce((F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull(), F.lit(False)))
 
 
 def parse_props(c="props") -> Column:
-    """The props text as a VARIANT, null unless it is one complete JSON object."""
-    return F.when(_object_text(c), F.try_parse_json(_col(c)))
+    """The props text as a VARIANT, null unless it is one complete JSON object.
+
+    Of members that share a key, the first counts.
+    """
+    # Spark's parser refuses repeated keys, so such objects are rebuilt from their members.
+    members = F.get(F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), "array<map<string,variant>>"), F.lit(0))
+    first = F.map_from_entries(F.transform(F.array_distinct(F.map_keys(members)),
+                                           lambda k: F.struct(k, F.element_at(members, k))))
+    return F.when(_object_text(c), F.coalesce(F.try_parse_json(_col(c)), F.to_variant_object(first)))
 
 
 def is_json_object(c="props") -> Column:

@@ -25,7 +25,7 @@ from tidemark.sources import read_table
 SESSION_GAP_SECONDS = 30 * 60
 
 
-#: Decides between copies of an event that arrived at the same instant.
+#: Decides between copies of an event that arrived at the same instant, as far as a job reads these columns.
 COPY_TIEBREAK = ["event_ts", "device_id", "shopper_id", "event_type", "page_url", "product_id", "order_id",
                  "value", "props"]
 
@@ -33,7 +33,7 @@ COPY_TIEBREAK = ["event_ts", "device_id", "shopper_id", "event_type", "page_url"
 def unique_events(web_events: DataFrame, cols: list[str]) -> DataFrame:
     """One row per event_id from the copy with the earliest received_ts; event_type normalized."""
     keep = [c for c in dict.fromkeys(cols) if c != "event_id"]
-    out = first_by(web_events, ["event_id"], ["received_ts"], keep, tiebreak=COPY_TIEBREAK)
+    out = first_by(web_events, ["event_id"], ["received_ts"], keep, tiebreak=[c for c in COPY_TIEBREAK if c in keep])
     if "event_type" in keep:
         out = out.withColumn("event_type", event_type_norm("event_type"))
     return out

@@ -207,7 +207,7 @@ def order_total_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
     taxed = line_net() * (F.lit(1) + F.col("tax_rate").cast("decimal(10,4)"))
     lines = (distinct_lines(order_lines).filter(F.col("unit_price").isNotNull())
              .groupBy("order_id").agg(F.sum(taxed).alias("_lines")))
-    expected = F.round(F.col("shipping_fee") + F.coalesce(F.col("_lines"), F.lit(0)), 2).cast("decimal(18,2)")
+    expected = F.round(F.col("shipping_fee") + F.coalesce(F.col("_lines").cast("decimal(28,8)"), F.lit(0)), 2).cast("decimal(18,2)")
     out = (orders.join(lines, "order_id", "left")
            .withColumn("expected_total", expected)
            .withColumn("difference", (F.col("order_total") - F.col("expected_total")).cast("decimal(18,2)")))
