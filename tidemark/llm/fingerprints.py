@@ -63,7 +63,10 @@ def bin_values(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             source[mine] = some[rank[hole[mine]][:, some].argmin(axis=1)]
         dense = least.copy()
         dense[doc, hole] = least[doc, source]
-        out[at:at + n] = (dense >> np.uint32(1)) & np.uint32((1 << BITS) - 1)
+        # Scrambled by bin, so that bins that copied the same value don't agree by chance together.
+        scrambled = (dense ^ (np.arange(BINS, dtype=np.uint32) * np.uint32(0x9E3779B1))) * np.uint32(0x85EBCA6B)
+        scrambled = (scrambled ^ (scrambled >> np.uint32(15))) * np.uint32(0xC2B2AE35)
+        out[at:at + n] = scrambled >> np.uint32(32 - BITS)
         any_word[at:at + n] = words
     return out, any_word
 
