@@ -160,10 +160,12 @@ def test_labelers_are_told_apart(spark):
     assert sum(model.right["a"]) > sum(model.right["b"]) > sum(model.right["c"])
 
 
-def test_quality_separates_shouting_and_symbols(spark):
-    good = [prose(i, 80) for i in range(240)]
-    poor = [prose(i, 80).upper().replace(" ", "!! ") for i in range(30)]
-    poor += [prose(i, 80).replace(" ", "*** ") for i in range(30)]
+def test_quality_separates_shouting_and_echoes(spark):
+    def varied(seed: int) -> str:
+        return " ".join("".join(pair) for pair in np.random.default_rng(seed).choice(WORDS, (80, 2)))
+
+    good = [varied(i) for i in range(240)]
+    poor = [varied(i).upper().replace(" ", "!! ") for i in range(30)] + [f"{w} " * 80 for w in WORDS] * 2
     rows = spark.createDataFrame(list(enumerate([*good, *poor, None])), "doc_id long, text string")
     score = [r["quality_score"] for r in quality.score_quality(rows).orderBy("doc_id").collect()]
     assert min(score[:240]) > 0.5

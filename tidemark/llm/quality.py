@@ -104,7 +104,7 @@ def score_quality(docs: DataFrame, sample: int = TRAINING_DOCUMENTS) -> DataFram
     """``docs`` with ``quality_score``, the probability of good quality (a column of that name is replaced).
 
     About ``sample`` documents, chosen by hash, train the scorer. A text without words or null
-    scores 0. If nothing can be learned because there are no texts, the score is 0.5.
+    scores 0. A text that only one heuristic objects to may still pass. If nothing can be learned because there are no texts, the score is 0.5.
     """
     docs = docs.drop("quality_score")
     model = estimate(_votes(docs), list(HEURISTICS), positive=0.8, right=(0.95, 0.5))

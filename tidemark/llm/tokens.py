@@ -9,6 +9,7 @@ The ids equal those of encoding each text as a whole.
 
 from __future__ import annotations
 
+import os
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
@@ -32,7 +33,7 @@ def _strings(array: pa.Array) -> list[str]:
 class TextEncoder:
     """Encodes Arrow string arrays with a byte-level BPE tokenizer file."""
 
-    def __init__(self, path: str, cached_words: int = 600_000):
+    def __init__(self, path: str, cached_words: int = 300_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         #: The same merges without the search for word boundaries, for strings that are one word.
@@ -108,7 +109,11 @@ class TextEncoder:
 
 @lru_cache(maxsize=2)
 def text_encoder(path: str) -> TextEncoder:
-    """The encoder of a tokenizer file, loaded once per Python worker."""
+    """The encoder of a tokenizer file, loaded once per Python worker.
+
+    Spark runs a worker per core, so threads of the tokenizer's own would only cost memory.
+    """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return TextEncoder(path)
 
 
@@ -117,7 +122,7 @@ def with_end(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndar
     return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
-def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 4000) -> Iterator[pa.RecordBatch]:
+def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 1500) -> Iterator[pa.RecordBatch]:
     """The same rows in batches small enough for the arrays that encoding needs."""
     for batch in batches:
         for at in range(0, batch.num_rows, rows):
