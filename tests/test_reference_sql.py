@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from tests.conftest import assert_same_rows, data_dir
-from tidemark.plans import catalog, events, fx, loyalty, orders, revenue, reviews, shoppers, star
+from tidemark.plans import (
+    audit, catalog, events, finance, fx, loyalty, orders, revenue, reviews, search, shoppers, star,
+)
 
 CASES = [
     (star.revenue_by_region_year, star.REVENUE_BY_REGION_YEAR_SQL),
@@ -60,6 +62,11 @@ CASES = [
     (events.campaign_touches_from_urls, events.CAMPAIGN_TOUCHES_FROM_URLS_SQL),
     (loyalty.shopper_order_history, loyalty.SHOPPER_ORDER_HISTORY_SQL),
     (shoppers.shopper_profile, shoppers.SHOPPER_PROFILE_SQL),
+    (finance.sales_tax_report, finance.SALES_TAX_REPORT_SQL),
+    (finance.refund_rate_by_channel, finance.REFUND_RATE_BY_CHANNEL_SQL),
+    (finance.customer_lifetime_value, finance.CUSTOMER_LIFETIME_VALUE_SQL),
+    (audit.reconcile_purchases, audit.RECONCILE_PURCHASES_SQL),
+    (search.search_effectiveness, search.SEARCH_EFFECTIVENESS_SQL),
 ]
 
 

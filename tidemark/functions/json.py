@@ -53,3 +53,8 @@ def json_string(v: Column, path: str) -> Column:
 def json_integer(v: Column, path: str) -> Column:
     """An integer member of a parsed object; null when missing or of another JSON type."""
     return F.when(_member_type(v, path) == F.lit("BIGINT"), F.try_variant_get(v, path, "bigint"))
+
+
+def json_number(v: Column, path: str) -> Column:
+    """A numeric member of a parsed object as a double; null when missing or of another JSON type."""
+    return F.when(_member_type(v, path).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), F.try_variant_get(v, path, "double"))
