@@ -81,6 +81,16 @@ def test_deduplication_drops_copies_within_a_day(spark, scratch_dir):
     assert first_a["received_ts"] == T0.replace(tzinfo=None)
 
 
+def test_first_arriving_copy_of_a_batch_is_passed_on(spark, scratch_dir):
+    src, ck, sink = (os.path.join(scratch_dir, n) for n in ("src", "ck", "sink"))
+    write_file(src, 1, [ev(f"e{i}", i, arrive=i + 90) for i in range(40)])
+    write_file(src, 2, [ev(f"e{i}", i) for i in range(40)])
+    run_deduplication(feed_stream(spark, src, "web_events"), ck, sink)
+    rows = spark.read.parquet(sink).collect()
+    assert {r["event_id"] for r in rows} == {f"e{i}" for i in range(40)} and len(rows) == 40
+    assert all(r["received_ts"].replace(tzinfo=None) == r["event_ts"].replace(tzinfo=None) for r in rows)
+
+
 def test_running_totals_survive_restart_and_late_copies(spark, scratch_dir):
     src, ck, sink = (os.path.join(scratch_dir, n) for n in ("src", "ck", "sink"))
     write_file(src, 1, [ev("p1", 0, kind="purchase", shopper=7, value=10.0), ev("p2", 3, kind="purchase", shopper=7)])

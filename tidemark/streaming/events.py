@@ -5,14 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions import event_type_norm
+from tidemark.functions import event_type_norm, utc_date
+from tidemark.operators import first_by
 from tidemark.session import state_dir, table_dir
 from tidemark.streaming.feeds import (
-    table_stream, read_version_log, run_available, version_log_writer,
+    BATCH_COLUMN, read_version_log, run_available, table_stream, version_log_writer,
 )
 
 #: Bump when a job's streaming plan changes, so old checkpoints are not reused.
-STATE_VERSION = "v1"
+STATE_VERSION = "v2"
 LATENESS = "2 hours"
 
 
@@ -79,27 +80,37 @@ def event_counts_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- deduplication --------------------------------------------------------------------------
 
 DEDUP_COLUMNS = ["event_id", "event_ts", "received_ts", "device_id", "shopper_id", "event_type", "value"]
+_PASSED_SCHEMA = ("event_id string, event_ts timestamp, received_ts timestamp, device_id string, shopper_id bigint, "
+                  f"event_type string, value double, arrival_date date, {BATCH_COLUMN} bigint")
 
 
-def deduplicate_arrivals(events: DataFrame, horizon: str = "24 hours") -> DataFrame:
-    """Drop redelivered copies arriving within ``horizon`` of the first copy; state is bounded by it."""
-    return (events.select(*DEDUP_COLUMNS).withWatermark("received_ts", horizon)
-            .dropDuplicatesWithinWatermark(["event_id"]))
+def pass_on_batch(batch: DataFrame, batch_id: int, sink: str) -> None:
+    """Write the first-arriving copy of each event that was not passed on in the day before the batch.
+
+    The sink is the only state. It is partitioned by arrival date, so a batch reads the ids of
+    one day more than it spans. A replayed batch rewrites its own folder.
+    """
+    rows = first_by(batch, ["event_id"], ["received_ts"], DEDUP_COLUMNS[1:], tiebreak=DEDUP_COLUMNS[1:])
+    if batch_id:
+        earliest = batch.agg(F.date_sub(utc_date(F.min("received_ts")), 1)).first()[0]
+        passed = batch.sparkSession.read.schema(_PASSED_SCHEMA).parquet(sink).filter(
+            (F.col(BATCH_COLUMN) < batch_id) & (F.col("arrival_date") >= F.lit(earliest)))
+        rows = rows.join(passed.select("event_id"), "event_id", "left_anti")
+    (rows.select(*DEDUP_COLUMNS, utc_date("received_ts").alias("arrival_date")).repartition("arrival_date")
+     .write.mode("overwrite").partitionBy("arrival_date").parquet(f"{sink.rstrip('/')}/{BATCH_COLUMN}={batch_id}"))
 
 
 def run_deduplication(events: DataFrame, checkpoint: str, sink: str) -> None:
-    """Append the passed-on rows to a Parquet sink (exactly once through its commit log)."""
-    run_available(deduplicate_arrivals(events).writeStream.outputMode("append").format("parquet")
-                  .option("checkpointLocation", checkpoint).option("path", sink))
+    """Append the events of each micro-batch to the sink, without copies that arrive within a day."""
+    run_available(events.select(*DEDUP_COLUMNS).writeStream.option("checkpointLocation", checkpoint)
+                  .foreachBatch(lambda batch, batch_id: pass_on_batch(batch, batch_id, sink)))
 
 
 def deduplicated_events_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: the clickstream passed on as a stream with redelivered copies removed."""
     checkpoint, sink = _paths(spark, "deduplicated_events_stream", data_dir)
     run_deduplication(_table_feed(spark, data_dir, "web_events"), checkpoint, sink)
-    return spark.read.schema(", ".join(f"{c} {t}" for c, t in [
-        ("event_id", "string"), ("event_ts", "timestamp"), ("received_ts", "timestamp"), ("device_id", "string"),
-        ("shopper_id", "bigint"), ("event_type", "string"), ("value", "double")])).parquet(sink)
+    return spark.read.schema(_PASSED_SCHEMA).parquet(sink).select(*DEDUP_COLUMNS)
 
 
 # --- running totals -------------------------------------------------------------------------
