@@ -147,7 +147,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     found = saved(docs.select("doc_id", "text", F.monotonically_increasing_id().alias("_row"))
                   .repartitionByRange(parts, *order).sortWithinPartitions(*order).select("doc_id", "text")
                   .mapInArrow(run, f"doc_id {kind}, {_FIELDS}, part int, first_text string, last_text string"),
-                  "fingerprints")
+                  "fingerprints", compression="zstd")
     # One row per partition.
     ends, by_part = found.filter("part IS NOT NULL"), Window.orderBy("part")
     first = F.first("first_text").over(by_part.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
