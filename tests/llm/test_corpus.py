@@ -109,6 +109,28 @@ def test_near_duplicates(docs):
         for i, s in enumerate(sets)}
 
 
+def test_near_duplicates_about_the_limit(spark):
+    """Edits of one text, most pairs of which lie just above or just below the limit."""
+    rng, base = np.random.default_rng(4), [f"{w}{i}" for i, w in enumerate(prose(5, 300).split())]
+    texts = []
+    for i in range(120):
+        words = list(base[rng.integers(0, 12):])
+        for at in rng.choice(len(words), rng.integers(3, 12), replace=False):
+            words[at] = f"edit{rng.integers(0, 400)}"
+        texts.append(" ".join(words))
+    sets = [shingles(t, 4) for t in texts]
+    group = list(range(len(sets)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 5 * len(a & b) >= 4 * len(a | b) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    assert 5 < len(set(group)) < 100
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    found = near_duplicates.near_duplicate_groups(table, width=4).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(group))
+
+
 def test_fingerprints(docs):
     rows = {r["doc_id"]: r for r in fingerprints.fingerprint_documents(docs).collect()}
     for i, text in enumerate(TEXTS):

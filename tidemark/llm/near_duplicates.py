@@ -123,10 +123,13 @@ def confirmed(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
 
 
 def sharing_rare(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs (u, v) of different ``component`` that share one of their rarest shingles.
+    """Pairs (u, v) of different ``component`` that may overlap enough, found by their rarest shingles.
 
-    Of n shingles, an overlapping set can miss at most n - ceil(n * percent / 100), so with
-    one more than that taken in a common order, no pair that overlaps enough is left out.
+    Each set is put in one common order, rarest shingles first. Where two sets share a
+    shingle, at most what follows it in either can be common besides; if that is too little
+    for their sizes, the shingle names no pair. The first shingle that two sets share always
+    passes if they overlap enough, so no such pair is left out. Sets that differ from all
+    others in too many shingles of their own meet nobody, however much text is common to all.
     """
     shingles = sets.select("doc_id", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     spread = shingles.groupBy("shingle").agg(F.count("*").alias("n")).filter("n > 1")
@@ -134,13 +137,22 @@ def sharing_rare(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
               .agg(F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("common")))
     # Shingles found in one document only come first in the order and pair with nothing.
     keep = (F.size("common") - F.ceil(F.col("size") * percent / 100) + 1).cast("int")
-    rare = (ranked.filter(keep > 0).select("doc_id", "size", F.explode(F.slice("common", F.lit(1), keep)).alias("s"))
-            .select("doc_id", "size", F.col("s.shingle").alias("shingle")).join(groups, "doc_id"))
+    rare = (ranked.filter(keep > 0)
+            .select("doc_id", "size", F.size("common").alias("shared"), F.posexplode(F.slice("common", F.lit(1), keep)))
+            .select("doc_id", "size", F.col("col.shingle").alias("shingle"), (F.col("shared") - F.col("pos")).alias("left"))
+            .join(groups, "doc_id"))
     mixed_ = rare.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a < b")
     rare = saved(rare.join(mixed_.select("shingle"), "shingle"), "rare-shingles")
-    other = rare.select("shingle", *(F.col(c).alias(f"_{c}") for c in ("doc_id", "size", "component")))
-    return (rare.join(other, "shingle")
-            .filter((F.col("component") < F.col("_component")) & _close("size", "_size", percent))
+
+    def enough(left: str, other_size: str) -> Column:
+        return F.col(left) * (100 + percent) >= (F.col("size") + F.col(other_size)) * percent
+
+    # The smaller set of a pair needs the most in common for its size, so fewer of its shingles count.
+    smaller = rare.filter(enough("left", "size"))
+    larger = rare.select("shingle", *(F.col(c).alias(f"_{c}") for c in ("doc_id", "size", "left", "component")))
+    return (smaller.join(larger, "shingle")
+            .filter((F.struct("size", "doc_id") < F.struct("_size", "_doc_id")) & (F.col("component") != F.col("_component"))
+                    & enough("left", "_size") & enough("_left", "_size"))
             .select(F.least("doc_id", "_doc_id").alias("u"), F.greatest("doc_id", "_doc_id").alias("v")).distinct())
 
 
