@@ -29,10 +29,13 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def _kept(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """The documents that ``groups`` marks as kept, each once; rows without a doc_id can't be marked."""
-    kept = saved(groups.filter("kept").groupBy("doc_id").agg(F.count("*").alias("rows")), "kept")
-    rows = docs.join(kept.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    # Far fewer documents go than stay, so the texts are held against a short list of those that go.
+    marked = saved(groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+                   .filter("NOT kept OR rows > 1"), "marked")
+    rows = (docs.filter(F.col("doc_id").isNotNull())
+            .join(marked.filter("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns))
     # Only where ids repeat do the texts need another shuffle.
-    return rows if kept.filter("rows > 1").isEmpty() else rows.dropDuplicates(["doc_id"])
+    return rows if marked.filter("kept AND rows > 1").isEmpty() else rows.dropDuplicates(["doc_id"])
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
