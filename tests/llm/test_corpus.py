@@ -173,6 +173,27 @@ def test_window_entropy(spark):
     assert all(abs(e - brute(v)) < 1e-9 for v, e in rows)
 
 
+@pytest.mark.parametrize("alphabet", ["0123456789abcdef", "abcdefghijklmnopqrstuvwxyz0123456789", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
+                                      "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"])
+def test_random_keys_are_reported(spark, alphabet):
+    """The keys are made up for this test."""
+    rng = np.random.default_rng(8)
+    keys = ["".join(rng.choice(list(alphabet), n)) for n in (20, 31) for _ in range(300)]
+    table = spark.createDataFrame([(i, f"see {k} there") for i, k in enumerate(keys)], "doc_id long, text string")
+    found = {r["doc_id"] for r in secrets.find_secrets(table).collect() if r["random"] or r["found"]}
+    assert len(found & set(range(300))) >= 0.93 * 300
+    assert len(found & set(range(300, 600))) >= 0.98 * 300
+
+
+def test_long_words_and_paths_are_no_secrets(spark):
+    clean = ("donaudampfschifffahrtsgesellschaft KRANKENVERSICHERUNGSNUMMER2024 geschwindigkeitsbegrenzung2023 "
+             "covid19impfstoffzulassung WINDOWS10PROFESSIONALEDITION getUserAccountInformationById electroencephalographically "
+             "src/main/java/com/company/service/UserService2 wp-content/uploads/2024/01/IMG20240115 user_account_history_2024 "
+             "annual-report-2023-second-edition 550e8400-e29b-41d4-a716-446655440000")
+    table = spark.createDataFrame([(1, clean)], "doc_id long, text string")
+    assert [s["value"] for s in secrets.find_secrets(table).first()["random"]] == []
+
+
 def test_labelers_are_told_apart(spark):
     rng = np.random.default_rng(4)
     truth = rng.random(4000) < 0.3

@@ -23,8 +23,19 @@ PATTERNS = {
 }
 WINDOW = 20
 CANDIDATE = "[A-Za-z0-9+/_=-]{20,}+"
-#: Least entropy, in bits, of the most random window for each class of characters.
-LIMITS = {"[0-9a-fA-F]+": 3.0, "[A-Za-z0-9]+": 3.9, "[A-Za-z0-9+/_=-]+": 3.9}
+#: Digits among the letters as in keys: before a letter in two places, or in one beside five consonants in a row.
+_TWICE = "(?i:.*[0-9][a-z].*[0-9][a-z])"
+_ONCE = "(?i:.*[0-9][a-z].*[b-df-hj-np-tv-xz]{5}|.*[b-df-hj-np-tv-xz]{5}.*[0-9][a-z])"
+#: Least entropy, in bits, of the most random window for each class of characters; the first class that fits counts.
+#: About 99 % of random strings of ``WINDOW`` characters exceed the limit of their alphabet. Long words and
+#: paths reach the same entropy, so strings without digits among their letters have to exceed the last limit.
+LIMITS = {
+    "[0-9a-fA-F]+": 2.85,
+    f"(?={_TWICE})[a-z0-9]+": 3.35,
+    f"(?={_TWICE}|{_ONCE})[A-Z0-9]+": 3.3,
+    f"(?={_TWICE}|{_ONCE})(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9+/_=-]+": 3.6,
+    "[A-Za-z0-9+/_=-]+": 3.9,
+}
 #: Strings that look random or secret but are not: placeholders, paths and repeated marks.
 ALLOWED = "(?i)^[0-9]+$|example|sample|placeholder|changeme|your[_-]|x{6}|0{8}|^[a-z]*/[a-z/_-]+$|[-=_/+]{6}"
 
