@@ -23,6 +23,7 @@ from tidemark.llm import (
     exact_duplicates, fingerprints, mixing, near_duplicates, packing, personal_data, quality, recurrent, secrets,
     token_store, toxicity, weak_labels,
 )
+from tidemark.llm.shingles import shingle_hashes
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORDS = "river stone cloud table green seven light music paper glass north bread winter garden silver".split()
@@ -100,6 +101,15 @@ def test_best_fit_closes_the_fullest():
     assert list(packing.best_fit([6, 7, 8, 3, 4], 10, 2)) == [(0, 0), (1, 0), (2, 0), (0, 6), (3, 0)]
 
 
+@pytest.mark.parametrize("width", [4, 5])
+def test_word_orders_have_hashes_of_their_own(width):
+    texts = ["the and and the x and the the and", "a b b a", "b a a b", " ".join("abba" + "baab" * 3 + "abab"), "a", "a a", "", None]
+    texts.append(" ".join(np.random.default_rng(6).choice(["a", "b", "c"], 3000)))
+    (_, hashes, offsets), = shingle_hashes(pa.array(texts), width)
+    assert [len(set(hashes[a:b])) for a, b in zip(offsets, offsets[1:])] == [len(shingles(t, width)) for t in texts]
+    assert len(set(hashes)) == len(set().union(*(shingles(t, width) for t in texts)))
+
+
 def test_near_duplicates(docs):
     sets = [shingles(t, 4) for t in TEXTS]
     rows = {r["doc_id"]: r for r in near_duplicates.near_duplicate_groups(docs, width=4).collect()}

@@ -17,7 +17,6 @@ import pyarrow.compute as pc
 #: Bytes of text hashed at a time; a longer text is hashed alone.
 _CHUNK = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
-_WRAP = (1 << 64) - 1
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -92,6 +91,7 @@ def shingle_hashes(texts: pa.Array, width: int) -> Iterator[tuple[int, np.ndarra
         total = np.zeros(len(first), np.uint64)
         for k in range(width):
             place = np.minimum(first + k, len(words) - 1)
-            total += np.where(first + k < stop, words[place], np.uint64(0)) * np.uint64((2 * k + 3) * _BASE & _WRAP | 1)
-        yield at, mixed(total), np.append(0, ends)
+            # Scrambled after each word, so that no two orders of the same words add up to one hash.
+            total = mixed(total * np.uint64(_BASE) + np.where(first + k < stop, words[place], np.uint64(0)))
+        yield at, total, np.append(0, ends)
         at = to
