@@ -122,8 +122,17 @@ def with_end(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndar
     return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
-def in_slices(batches: Iterator[pa.RecordBatch], rows: int = 1500) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches small enough for the arrays that encoding needs."""
+def in_slices(batches: Iterator[pa.RecordBatch], size: int = 1 << 20, column: int = 1) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``size`` bytes of text each; a longer text comes alone.
+
+    The arrays that encoding needs grow with the text, so rows alone would not bound them.
+    """
     for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            yield batch.slice(at, rows)
+        lengths = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(lengths, dtype=np.int64)
+        at = 0
+        while at < batch.num_rows:
+            before = int(ends[at - 1]) if at else 0
+            to = max(at + 1, int(np.searchsorted(ends, before + size, side="right")))
+            yield batch.slice(at, to - at)
+            at = to
