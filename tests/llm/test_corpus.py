@@ -228,7 +228,7 @@ def test_quality_separates_shouting_and_echoes(spark):
 
 def test_mixing_keeps_all_and_meets_weights(spark, docs):
     rows = spark.range(4000).selectExpr("id AS doc_id", "'a b c' AS text", "IF(id % 10 = 0, 'small', 'large') AS source")
-    mixed = mixing.mix(rows, repetition=2.0)
+    mixed = mixing.mix(rows, repetition=2.0).cache()
     counts = {r["source"]: r for r in mixed.groupBy("source").agg(
         F.count("*").alias("n"), F.count_distinct("doc_id").alias("d"), F.first("mix_weight").alias("w")).collect()}
     assert (counts["small"]["d"], counts["large"]["d"], counts["large"]["n"]) == (400, 3600, 3600)
@@ -268,6 +268,61 @@ def test_empty_tables(empty, job):
     assert job(empty).count() == 0
 
 
+def test_mixing_weighs_sources_by_tokens(spark):
+    # Two sources of as many words, but one of them without blanks and so with far more tokens.
+    long = "0x9f3ac17be5d2" * 20
+    rows = spark.createDataFrame([(i, long if i % 2 else "word", "code" if i % 2 else "prose") for i in range(200)],
+                                 "doc_id long, text string, source string")
+    tokens = {t: len(Tokenizer.from_file(TOKENIZER).encode(t).ids) for t in (long, "word")}
+    mixed = mixing.mix(rows, repetition=3.0).collect()
+    assert {(r["source"], r["mix_tokens"]) for r in mixed} == {("code", tokens[long]), ("prose", tokens["word"])}
+    share = tokens[long] / (tokens[long] + tokens["word"])
+    power = mixing.exponent([(share, 1), (1 - share, 1)], repetition=3.0)
+    weight = next(r["mix_weight"] for r in mixed if r["source"] == "code")
+    assert weight == pytest.approx(share**power / (share**power + (1 - share)**power))
+
+
+def plain_pipeline(texts: list[str | None]) -> list[str | None]:
+    """Texts that are left when equal ones and then near copies are removed."""
+    unique = list({"".join(c.lower() if c.isascii() else c for c in t or ""): t for t in reversed(texts)}.values())
+    group = {i: i for i in range(len(unique))}
+    sets = [shingles(t, 5) for t in unique]
+    for i in group:
+        for j in range(i):
+            if sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
+                group = {k: group[j] if g == group[i] else g for k, g in group.items()}
+    return [unique[i] for i in {g: i for i, g in group.items()}.values()]
+
+
+def test_pipeline_loses_no_document(spark, scratch_dir, monkeypatch):
+    # Ids that are missing or shared say nothing about the texts.
+    texts = [*(t for t in TEXTS if t != LONG.upper()), *(prose(100 + i, 60) for i in range(12))]
+    ids = [None if i % 5 == 0 else i // 3 for i in range(len(texts))]
+    rows = spark.createDataFrame(list(zip(ids, texts)) * 2, "doc_id long, text string").selectExpr(
+        "doc_id", "text", "'en' AS lang", "'web' AS source", "length(text) AS n_chars")
+    rows.repartition(4).write.parquet(f"{scratch_dir}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("all", lambda spark, docs, _: docs), *corpus_pipeline.STAGES[1:]])
+    kept = spark.read.parquet(f"{scratch_dir}/documents.parquet")
+    for name, stage in corpus_pipeline.STAGES[1:3]:
+        kept = stage(spark, kept, scratch_dir)
+    left, expected = [r["text"] for r in kept.collect()], plain_pipeline(texts)
+    assert len(left) == len(expected)
+    assert {frozenset(shingles(t, 5)) for t in left if not shingles(t, 5) & shingles(LONG, 5)} == {
+        frozenset(shingles(t, 5)) for t in expected if not shingles(t, 5) & shingles(LONG, 5)}
+    packed = corpus_pipeline.run(spark, scratch_dir).collect()
+    # One source is passed once, so the sequences hold every token of what was left, and the ends.
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    lengths = [len(tokenizer.encode(t or "").ids) + 1 for t in left]
+    assert abs(sum(r["length"] for r in packed) - sum(lengths)) <= 4  # either of two near copies may stay
+    assert sum(r["piece"] == 0 for r in packed) == len(left)
+    places: dict[int, list[tuple[int, int]]] = {}
+    for r in packed:
+        places.setdefault(r["sequence_id"], []).append((r["offset"], r["length"]))
+    for spots in places.values():
+        assert [a + n for a, n in sorted(spots)] == [*(a for a, _ in sorted(spots)[1:]), sum(n for _, n in spots)]
+        assert sum(n for _, n in spots) <= packing.CAPACITY
+
+
 def test_pipeline_stages(spark, docs):
     kept = docs.union(docs)
     for _, stage in corpus_pipeline.STAGES[:-1]:

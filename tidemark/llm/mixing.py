@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.storage import saved
+from tidemark.llm.tokens import token_count
 
 #: Blocks per source; the budget of a source is met to within half a block.
 BLOCKS = 256
@@ -22,11 +23,6 @@ BLOCKS = 256
 _STEPS = 32
 
 
-def word_count(text: str | Column) -> Column:
-    """Words of a text, the unit in which shares are measured by default."""
-    return F.coalesce(F.regexp_count(text, F.lit("[^\\x20\\x09-\\x0D]++")), F.lit(0)).cast("long")
-
-
 def bisect(reached: Callable[[float], bool], rounds: int = 40) -> float:
     """The smallest exponent in [0, 1] for which ``reached`` holds; it must hold at 1 and stay true above."""
     low, high = 0.0, 1.0
@@ -58,11 +54,11 @@ def exponent(shares: list[tuple[float, int]], repetition: float | None = None, e
 
 
 def mix(docs: DataFrame, repetition: float | None = 1.5, entropy: float | None = None,
-        tokens: Callable[[str], Column] = word_count, seed: int = 17) -> DataFrame:
+        tokens: Callable[[str], Column] = token_count, seed: int = 17) -> DataFrame:
     """The rows of ``docs`` as often as the mixture shows them, with four more columns.
 
     ``mix_weight`` is the source's share of the mixture, ``mix_pass`` counts the passes over
-    the source from 0, ``mix_tokens`` is the row's length, and sorting by ``mix_position``
+    the source from 0, ``mix_tokens`` is the row's length by ``tokens``, and sorting by ``mix_position``
     (0 to 1) interleaves the sources at their weights. The budget is the smallest at which
     every row appears at least once, so no source is thinned. Rows without a source form one
     of their own; a source without any tokens appears once. Columns of these names are replaced.
@@ -104,5 +100,8 @@ def mix(docs: DataFrame, repetition: float | None = 1.5, entropy: float | None =
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mixture of all documents' sources: each appearance of a document, its pass and its position."""
-    return mix(spark.read.parquet(f"{data_dir}/documents.parquet")).select(
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    # Texts are encoded once; from then on their number of tokens and a hash stand for them.
+    counted = saved(docs.select("doc_id", "source", F.xxhash64("text").alias("text"), token_count("text").alias("n")), "lengths")
+    return mix(counted, tokens=lambda _: F.col("n")).select(
         "doc_id", "source", "mix_weight", "mix_pass", "mix_tokens", "mix_position")

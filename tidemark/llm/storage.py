@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tidemark.session import checkpoint_root
 
@@ -23,3 +25,22 @@ def saved(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     path = new_folder(df.sparkSession, name)
     df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered_rows(df: DataFrame, column: str) -> DataFrame:
+    """``df`` with a number of each row's own in ``column``, the same every time it is read.
+
+    Rows are known by their place in the files that they are read from, so nothing is written
+    for a stored table. Any other table is stored first.
+    """
+    try:
+        df.select("_metadata.row_index")
+    except AnalysisException:
+        df = saved(df, "rows")
+    path = F.col("_metadata.file_path")
+    # One row per file, so one task can number them.
+    files = saved(df.select(path.alias("_path")).distinct().withColumn(
+        "_file", F.row_number().over(Window.orderBy("_path"))), "files")
+    placed = df.select("*", path.alias("_path"), F.col("_metadata.row_index").alias("_row"))
+    return placed.join(files, "_path").select(
+        *df.columns, (F.shiftleft(F.col("_file").cast("long"), 40) + F.col("_row")).alias(column))

@@ -11,12 +11,15 @@ from __future__ import annotations
 
 import os
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -122,7 +125,7 @@ def with_end(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndar
     return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
-def in_slices(batches: Iterator[pa.RecordBatch], size: int = 1 << 20, column: int = 1) -> Iterator[pa.RecordBatch]:
+def in_slices(batches: Iterable[pa.RecordBatch], size: int = 1 << 20, column: int = 1) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``size`` bytes of text each; a longer text comes alone.
 
     The arrays that encoding needs grow with the text, so rows alone would not bound them.
@@ -136,3 +139,16 @@ def in_slices(batches: Iterator[pa.RecordBatch], size: int = 1 << 20, column: in
             to = max(at + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(at, to - at)
             at = to
+
+
+def token_count(text: str | Column, tokenizer_path: str | None = None) -> Column:
+    """Number of token ids of a text, 0 for null; by default those of ``byte_bpe_50k.json`` in ``TOKENIZER_DIR``."""
+    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+    @F.pandas_udf("long")
+    def count(texts: pd.Series) -> pd.Series:
+        rows = pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string())], ["text"])
+        counts = [np.diff(text_encoder(path).encode(part.column(0))[1]) for part in in_slices([rows], column=0)]
+        return pd.Series(np.concatenate([np.zeros(0, np.int64), *counts]))
+
+    return count(text)
