@@ -17,7 +17,7 @@ from tidemark.llm.mixing import mix
 from tidemark.llm.near_duplicates import near_duplicate_groups
 from tidemark.llm.packing import pack_documents
 from tidemark.llm.quality import score_quality
-from tidemark.llm.storage import saved
+from tidemark.llm.storage import numbered_rows, saved
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
@@ -27,25 +27,23 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     return score_quality(docs).filter("quality_score >= 0.5").select(*docs.columns)
 
 
-def _kept(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """The documents that ``groups`` marks as kept, each once; rows without a doc_id can't be marked."""
+def _kept(docs: DataFrame, groups: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The documents that ``groups`` marks as kept, whatever their doc_ids: rows are known by numbers of their own."""
+    rows = numbered_rows(docs, "_number")
+    marked = groups(rows.select(F.col("_number").alias("doc_id"), "text"))
     # Far fewer documents go than stay, so the texts are held against a short list of those that go.
-    marked = saved(groups.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
-                   .filter("NOT kept OR rows > 1"), "marked")
-    rows = (docs.filter(F.col("doc_id").isNotNull())
-            .join(marked.filter("NOT kept").select("doc_id"), "doc_id", "left_anti").select(*docs.columns))
-    # Only where ids repeat do the texts need another shuffle.
-    return rows if marked.filter("kept AND rows > 1").isEmpty() else rows.dropDuplicates(["doc_id"])
+    removed = saved(marked.filter("NOT kept").select(F.col("doc_id").alias("_number")), "removed")
+    return rows.join(removed, "_number", "left_anti").select(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of those with equal texts."""
-    return _kept(docs, exact_duplicates(docs))
+    """Keeps the first stored of the documents with equal texts."""
+    return _kept(docs, exact_duplicates)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group that shares at least 80 % of its five-word shingles."""
-    return _kept(docs, near_duplicate_groups(docs, width=5))
+    return _kept(docs, lambda rows: near_duplicate_groups(rows, width=5))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
