@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.shingles import mixed, shingle_hashes
 from tidemark.llm.storage import saved
+from tidemark.llm.tokens import release_memory
 from tidemark.operators.components import connected_components
 
 RING = 1 << 20
@@ -79,6 +80,7 @@ def sketch(docs: DataFrame, width: int, bands: int = BANDS, rows: int = ROWS) ->
                      pa.ListArray.from_arrays(pa.array(np.append(0, ends), pa.int32()),
                                               pa.array(found[full].ravel().view(np.int64)))],
                     ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
+            release_memory()
 
     return docs.select("doc_id", "text").mapInArrow(
         run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_shingles long, set_a long, set_b long, "
@@ -97,6 +99,7 @@ def shingle_sets(docs: DataFrame, width: int) -> DataFrame:
                     [batch.column(0).slice(at, len(sets)), pa.ListArray.from_arrays(
                         pa.array(np.append(0, ends), pa.int32()), pa.array(np.concatenate(sets)))],
                     ["doc_id", "shingles"])
+            release_memory()
 
     return docs.select("doc_id", "text").mapInArrow(
         run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, shingles array<long>")

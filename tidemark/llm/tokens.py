@@ -125,6 +125,11 @@ def with_end(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndar
     return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
+def release_memory() -> None:
+    """Gives freed Arrow memory back to the machine, which workers that live on would keep from others."""
+    pa.default_memory_pool().release_unused()
+
+
 def in_slices(batches: Iterable[pa.RecordBatch], size: int = 1 << 20, column: int = 1) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``size`` bytes of text each; a longer text comes alone.
 
@@ -139,6 +144,7 @@ def in_slices(batches: Iterable[pa.RecordBatch], size: int = 1 << 20, column: in
             to = max(at + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(at, to - at)
             at = to
+        release_memory()
 
 
 def token_count(text: str | Column, tokenizer_path: str | None = None) -> Column:
