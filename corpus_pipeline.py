@@ -27,23 +27,30 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
     return score_quality(docs).filter("quality_score >= 0.5").select(*docs.columns)
 
 
-def _kept(docs: DataFrame, groups: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The documents that ``groups`` marks as kept, whatever their doc_ids: rows are known by numbers of their own."""
+def _one_of_each(docs: DataFrame, groups: Callable[[DataFrame], DataFrame], group: str) -> DataFrame:
+    """The document with the smallest doc_id of each ``group`` that ``groups`` finds among the texts.
+
+    Rows are known by numbers of their own, so missing or shared ids lose no document: those
+    without an id stay only where none of their group has one.
+    """
     rows = numbered_rows(docs, "_number")
-    marked = groups(rows.select(F.col("_number").alias("doc_id"), "text"))
+    order = rows.select(F.col("_number").alias("doc_id"), F.struct(F.col("doc_id").isNull(), "doc_id", "_number").alias("_order"))
+    members = saved(groups(rows.select(F.col("_number").alias("doc_id"), "text")).join(order, "doc_id").select(
+        F.col(group).alias("_group"), "_order"), "members")
+    first = members.groupBy("_group").agg(F.min("_order").alias("_first"))
     # Far fewer documents go than stay, so the texts are held against a short list of those that go.
-    removed = saved(marked.filter("NOT kept").select(F.col("doc_id").alias("_number")), "removed")
+    removed = saved(members.join(first, "_group").filter("_order._number != _first._number").select("_order._number"), "removed")
     return rows.join(removed, "_number", "left_anti").select(*docs.columns)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the first stored of the documents with equal texts."""
-    return _kept(docs, exact_duplicates)
+    """Keeps the document with the smallest doc_id of those with equal texts."""
+    return _one_of_each(docs, exact_duplicates, "text_sha256")
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each group that shares at least 80 % of its five-word shingles."""
-    return _kept(docs, lambda rows: near_duplicate_groups(rows, width=5))
+    return _one_of_each(docs, lambda rows: near_duplicate_groups(rows, width=5), "component_id")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
