@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.conftest import duck
+from tests.conftest import data_dir, duck
 from tidemark.llm import (
     exact_duplicates, fingerprints, mixing, near_duplicates, packing, personal_data, quality, recurrent, secrets,
     token_store, toxicity, weak_labels,
@@ -204,6 +204,67 @@ def test_long_words_and_paths_are_no_secrets(spark):
     assert [s["value"] for s in secrets.find_secrets(table).first()["random"]] == []
 
 
+def plain_spans(text: str, patterns: dict, valid) -> list[tuple[int, int, str]]:
+    return [(m.start(), m.end(), kind) for kind, p in patterns.items() for m in re.finditer(p, text) if valid(kind, m)]
+
+
+def luhn(digits: str) -> bool:
+    return sum(int(c) if i % 2 == 0 else sum(divmod(2 * int(c), 10)) for i, c in enumerate(reversed(digits))) % 10 == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_certain_spans_equal_plain_patterns(spark, scale):
+    folder = data_dir(scale)
+    texts = {i: t or "" for i, t in duck(folder).execute("SELECT doc_id, text FROM documents").fetchall()}
+    personal = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+",
+        "card": r"[0-9](?:[\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    forms = {"assign": r"(?i:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)",
+             "access": r"AKIA[A-Z0-9]+", "hex": r"[0-9a-f]+"}
+
+    def is_personal(kind: str, m: re.Match) -> bool:
+        digits = re.sub("[^0-9]", "", m[0])
+        return {"email": True, "ip": kind == "ip" and all(int(p) <= 255 for p in m[0].split(".")),
+                "card": 13 <= len(digits) <= 19 and luhn(digits), "phone": 9 <= len(digits) <= 15}[kind]
+
+    def is_secret(kind: str, m: re.Match) -> bool:
+        return len(m[1] if kind == "assign" else m[0]) >= {"assign": 8, "access": 16, "hex": 32}[kind]
+
+    for job, patterns, valid, order in (
+            (personal_data.personal_data_documents, personal, is_personal, lambda s: (list(personal).index(s[2]), s[0])),
+            (secrets.secret_documents, forms, is_secret, lambda s: (s[0], list(forms).index(s[2])))):
+        rows = job(spark, folder).collect()
+        assert len(rows) == len(texts)
+        for r in rows:
+            expected = sorted(plain_spans(texts[r["doc_id"]], patterns, valid), key=order)
+            written = ",".join(f"{kind}:{start}:{end}" for start, end, kind in expected)
+            assert r["base_sha256"] == hashlib.sha256(written.encode()).hexdigest()
+            assert [r[f"n_{k}"] for k in patterns] == [sum(s[2] == k for s in expected) for k in patterns]
+
+
+def test_spans_of_very_long_texts(spark):
+    """The addresses and the key are made up for this test."""
+    many = " ".join(f"write anna{i}@example.com now" for i in range(20_000))
+    key = "".join(np.random.default_rng(1).choice(list("ABCDEFabcdefghijkXYZ0123456789"), 60_000))
+    table = spark.createDataFrame([(1, many), (2, f"see {key} there")], "doc_id long, text string")
+    found = {r["doc_id"]: r["found"] for r in personal_data.find_personal_data(table).collect()}
+    assert [(s["start"], s["end"]) for s in found[1]] == [m.span() for m in re.finditer(r"\S+@\S+", many)]
+    random = {r["doc_id"]: r["random"] for r in secrets.find_secrets(table).collect()}
+    assert [(s["start"], s["end"]) for s in random[2]] == [(4, 60_004)]
+
+
+def test_names_without_title_and_european_numbers(spark):
+    """People and numbers are made up for this test."""
+    personal = ["Name: Maria Schmidt", "Telefon 030 1234567", "Tél. 06 12 34 56 78", "Phone: 212-555-0147", "contact Pierre Dubois",
+                "teléfono: 612 345 678", "Mr. John Miller"]
+    clean = ["The river was 120 km long in 1998", "version 3.11.2 of 2024-05-17", "Paris Match sold 400 000 copies", "see pages 100-200"]
+    texts = [f"{t}, thank you." for t in personal * 30 + clean * 60]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["likely"] for r in personal_data.find_personal_data(table).collect()}
+    assert [bool(found[i]) for i in range(len(personal))] == [True] * len(personal)
+    assert [found[len(personal) * 30 + i] for i in range(len(clean))] == [[]] * len(clean)
+
+
 def test_labelers_are_told_apart(spark):
     rng = np.random.default_rng(4)
     truth = rng.random(4000) < 0.3

@@ -1,9 +1,9 @@
 """Finds personal data in texts by combining weak labelers.
 
 Emails, IP addresses, payment cards and international phone numbers of valid form are always
-reported. Looser candidates (local phone numbers, identity and account numbers, names after a
-title) are judged by three labelers: one looks at the form, one at a gazetteer, one at cue
-words before the span. Their reliabilities are estimated from all candidates without labels,
+reported. Looser candidates (national phone numbers, identity and account numbers, names after a
+title or starting with a listed given name) are judged by three labelers: one looks at the form,
+one at a gazetteer, one at cue words before the span. Their reliabilities are estimated from all candidates without labels,
 and the resulting probabilities train a classifier of spans, which decides.
 """
 
@@ -25,17 +25,36 @@ PATTERNS = {
     "card": "[0-9](?:[\\x20-]?[0-9]){12,}+",
     "phone": "\\+[0-9][\\x20().0-9-]+[0-9]",
 }
+#: Common given names in English, German, French and Spanish.
+GIVEN_NAMES = """
+    Adam Alejandro Alexander Alice Amelie Ana Anna Andrea Andreas Andrew Angela Anne Antoine Antonio Barbara Beatriz Ben
+    Bernd Camille Carlos Carmen Caroline Catherine Charles Charlotte Christian Christine Claire Claudia Daniel David Diego
+    Elena Elizabeth Emily Emma Eric Eva Felix Fernando Francisco Frank Franz Friedrich George Grace Greta Hannah Hans
+    Heinrich Helen Henri Hugo Isabel Jack Jacques James Jan Javier Jean Jennifer Jessica Johann John Jonas José Juan Julia
+    Julie Karl Kate Klaus Laura Lena Leon Linda Lisa Louis Lucas Lucía Luis Lukas Manuel Marco Maria María Marie Mark Markus
+    Martin Mary Matthias Max Mia Michael Miguel Monika Nicolas Nina Olivia Oscar Pablo Patricia Patrick Paul Paula Pedro
+    Peter Philippe Pierre Rafael Richard Robert Rosa Sabine Samuel Sandra Sara Sarah Sebastian Simon Sofia Sophie Stefan
+    Stephen Susan Sven Thomas Ursula Uwe Victor Walter William Wolfgang Yves
+""".split()
+#: Words that introduce a telephone number.
+PHONE_CUES = "(?i:tel|telefon|telephone|phone|mobile|mobil|handy|fax|call|teléfono|móvil|téléphone|portable)"
 LOOSE = {
-    "local_phone": "(?<![0-9+().-])(?<![0-9+)] )\\(?[0-9]{3}\\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9])",
+    "local_phone": "(?<![0-9+().-])(?<![0-9+)] )(?:\\(?[0-9]{3}\\)?[ .-][0-9]{3}[ .-][0-9]{4}"
+                   "|\\(?0[1-9][0-9]{0,4}\\)?(?:[ /.-]{1,2}[0-9]{2,8}){1,5}"
+                   f"|(?<={PHONE_CUES}[.:]{{0,2}} {{0,2}})[0-9]{{2,5}}(?:[ /.-][0-9]{{2,7}}){{1,4}})(?![0-9])",
     "identity": "(?<![0-9.-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "account": "\\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\\b",
-    "person": "\\b(?:Mr|Mrs|Ms|Dr|Herr|Frau|Mme|Sra?)\\.? [A-Z][a-z]+(?: [A-Z][a-z]+)?",
+    "person": "\\b(?:(?:Mr|Mrs|Ms|Dr|Herr|Frau|Mme|Sra?)\\.? \\p{Lu}\\p{Ll}+(?:[ -]\\p{Lu}\\p{Ll}+)?"
+              f"|(?:{'|'.join(GIVEN_NAMES)})(?:[ -]\\p{{Lu}}\\p{{Ll}}+){{1,2}})(?!\\p{{L}})",
 }
 LABELERS = ("form", "gazetteer", "context")
 #: Words that introduce personal data, in the languages of the texts.
-CUES = "(?i)\\b(?:e-?mail|mail|phone|tel|call|fax|mobile|telefon|teléfono|téléphone|ssn|social|iban|account|konto|cuenta|compte|card|visa|contact|name|nombre|nom)\\b[^\\n]*$"
+CUES = "(?i)\\b(?:e-?mail|mail|phone|tel|call|fax|mobile|mobil|handy|portable|móvil|telefon|teléfono|téléphone|ssn|social|iban|account|konto|cuenta|compte|card|visa|contact|name|nombre|nom)\\b[^\\n]*$"
 #: Given names, mail hosts, account countries and area codes that occur in real data.
-GAZETTEER = "(?i)\\b(?:anna|ben|carlos|david|emma|hans|james|john|jose|julia|laura|maria|marie|mary|michael|paul|peter|pierre|robert|sarah|thomas)\\b|@.*\\.(?:com|org|net|edu|gov|de|fr|es|uk)$|^(?:DE|FR|ES|GB|IT|NL)[0-9]{2}|^\\(?(?:202|212|213|310|312|415|617|650|718)\\b"
+GAZETTEER = (f"(?:^|[ -])(?:{'|'.join(GIVEN_NAMES)})(?:[ -]|$)|@.*\\.(?:com|org|net|edu|gov|de|fr|es|uk)$"
+             "|^(?:DE|FR|ES|GB|IT|NL|AT|BE|CH)[0-9]{2}"
+             "|^\\(?(?:202|212|213|310|312|415|617|650|718)\\b"  # cities of the United States
+             "|^\\(?0(?:20|30|40|69|89|221|351|711|1[5-7][0-9])\\b|^0[1-79] ")  # Germany and Britain; France
 
 
 def _luhn(digits: Column) -> Column:
@@ -60,7 +79,7 @@ def _valid(span: Column) -> Column:
             .when(kind == "card", F.when(F.char_length(digits).between(13, 19), _luhn(digits)).otherwise(False))
             .when(kind == "phone", F.char_length(digits).between(9, 15))
             .when(kind == "identity", ~digits.rlike("^(?:000|666|9)|^...00|0000$"))
-            .when(kind == "local_phone", digits.rlike("^[2-9]..[2-9]"))
+            .when(kind == "local_phone", digits.rlike("^(?:[2-9]..[2-9].{6}|0[1-9].{6,10}|[1-9].{6,9})$"))
             .otherwise(True))
 
 
@@ -109,7 +128,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: doc_id, ``found`` and ``likely``, two arrays of spans.
 
     ``found`` has the valid matches of ``PATTERNS`` by kind and position, ``likely`` the
-    candidates that the classifier accepts. A null text has none. Other columns are ignored.
+    candidates that the classifier accepts. A null text has none, and the whole of a long one
+    is searched, in time that grows with its length. Other columns are ignored.
     """
     patterns = PATTERNS | LOOSE
     text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("_text"))

@@ -49,23 +49,25 @@ def window_entropy(value: Column, width: int = WINDOW) -> Column:
     terms = F.array(*[F.lit(0.0 if c < 2 else c * math.log2(c)) for c in range(width + 2)])
     size = F.char_length(value)
 
-    def moves(i: Column) -> Column:
-        enter = F.struct(F.substr(value, i, F.lit(1)).alias("char"), F.lit(1).alias("by"))
-        leave = F.struct(F.substr(value, i - width, F.lit(1)).alias("char"), F.lit(-1).alias("by"))
-        return F.when(i > width, F.array(leave, enter)).otherwise(F.array(enter))
+    def moves(characters: Column, i: Column) -> Column:
+        enter = F.struct(F.get(characters, i).alias("char"), F.lit(1).alias("by"))
+        leave = F.struct(F.get(characters, i - width).alias("char"), F.lit(-1).alias("by"))
+        return F.when(i >= width, F.array(leave, enter)).otherwise(F.array(enter))
 
     def step(state: Column, move: Column) -> Column:
         count = F.coalesce(F.try_element_at(state["counts"], move["char"]), F.lit(0))
         total = state["sum"] + F.get(terms, count + move["by"]) - F.get(terms, count)
         length = state["length"] + move["by"]
-        others = F.map_filter(state["counts"], lambda char, _: char != move["char"])
+        others = F.map_filter(state["counts"], lambda char, n: (char != move["char"]) & (n > 0))
         return F.struct(F.map_concat(others, F.create_map(move["char"], count + move["by"])).alias("counts"),
                         total.alias("sum"), length.alias("length"),
                         F.when(length == width, F.least(state["least"], total)).otherwise(state["least"]).alias("least"))
 
     start = F.struct(F.create_map().cast("map<string,int>").alias("counts"), F.lit(0.0).alias("sum"),
                      F.lit(0).alias("length"), F.lit(math.inf).alias("least"))
-    every = F.flatten(F.transform(F.sequence(F.lit(1), size), moves))
+    # The array of one element gives the characters a name, so that the string is cut up only once.
+    every = F.flatten(F.flatten(F.transform(F.array(F.split(value, "")), lambda characters: F.transform(
+        F.sequence(F.lit(0), size - 1), lambda i: moves(characters, i)))))
     return F.when(size < width, F.lit(0.0)).otherwise(
         F.aggregate(every, start, step, lambda state: F.lit(math.log2(width)) - state["least"] / width))
 
@@ -86,8 +88,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     """One row per row of ``docs``: doc_id, ``found`` and ``random``, two arrays of spans.
 
     ``found`` has the matches of ``PATTERNS`` by position, and ``random`` the strings reported
-    for their entropy alone, which never overlap the former. A null text has none. Other
-    columns are ignored.
+    for their entropy alone, which never overlap the former. A null text has none, and the
+    whole of a long one is searched, in time that grows with its length. Other columns are
+    ignored.
     """
     patterns = PATTERNS | {"random": CANDIDATE}
     text = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("_text"))

@@ -25,20 +25,29 @@ def matches(text: Column, pattern: str, gaps: Column) -> Column:
         F.array().cast("array<string>"))
 
 
+def running_sums(numbers: Column) -> Column:
+    """Sum of each element of an array and all before it.
+
+    Every step adds to each element the one twice as far before it as in the last step, so an
+    array is copied once per doubling of its length and not once per element.
+    """
+    steps = F.transform(F.filter(F.sequence(F.lit(0), F.lit(30)), lambda e: F.pow(F.lit(2), e) < F.size(numbers)),
+                        lambda e: F.pow(F.lit(2), e).cast("int"))
+    return F.aggregate(steps, numbers, lambda sums, far: F.transform(
+        sums, lambda x, i: x + F.when(i >= far, F.get(sums, i - far)).otherwise(0)))
+
+
 def spans(kind: str, gaps: Column, found: Column) -> Column:
     """An array of ``SPAN`` from the matches and the stretches between them."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("all"))
-
-    def step(state: Column, i: Column) -> Column:
-        gap, value = F.get(gaps, i), F.get(found, i)
-        begin = state["at"] + F.char_length(gap)
-        end = begin + F.char_length(value)
-        span = F.struct(F.lit(kind).alias("kind"), begin.alias("start"), end.alias("end"), value.alias("value"),
-                        F.right(gap, F.lit(CONTEXT)).alias("before"))
-        return F.struct(end.alias("at"), F.array_append(state["all"], span).alias("all"))
-
-    every = F.when(F.size(found) > 0, F.sequence(F.lit(0), F.size(found) - 1)).otherwise(F.array().cast("array<int>"))
-    return F.aggregate(every, start, step, lambda state: state["all"])
+    lengths = F.transform(found, lambda value, i: F.char_length(F.get(gaps, i)) + F.char_length(value))
+
+    def span(ends: Column, value: Column, i: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), (F.get(ends, i) - F.char_length(value)).alias("start"),
+                        F.get(ends, i).alias("end"), value.alias("value"), F.right(F.get(gaps, i), F.lit(CONTEXT)).alias("before"))
+
+    # The array of one element gives the sums a name, so that they are computed once.
+    placed = F.transform(F.array(running_sums(lengths)), lambda ends: F.transform(found, lambda value, i: span(ends, value, i)))
+    return F.when(F.size(found) > 0, F.get(placed, F.lit(0))).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def written(found: Column) -> Column:
