@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.conftest import data_dir, duck
 from tidemark.plans import erasure, recommend
 from tidemark.plans.forecast import product_demand_forecast
+from tidemark.plans.loyalty import order_history
 from tidemark.plans.orders import ORDER_CTES_SQL
 from tidemark.plans.revenue import daily_revenue_usd
 from tidemark.plans.shoppers import current_accounts
@@ -109,3 +110,23 @@ def test_erasure_leaves_no_trace_and_nothing_else_changed(spark, scratch_dir, sc
         os.symlink(f"{folder}/{table}.parquet", f"{scratch_dir}/{table}.parquet")
     revenue = [{tuple(r) for r in daily_revenue_usd(spark, d).collect()} for d in (folder, scratch_dir)]
     assert revenue[0] == revenue[1]
+
+
+def test_order_history_of_a_busy_account(spark):
+    """One account holds nearly all orders; days, ties and repeated amounts are made up for the test."""
+    rows = [(1 if i % 10 else 2, i, (i * 7919) % 5000 * 600, (i * 37) % 90 - 5) for i in range(3000)]
+    orders = spark.createDataFrame(rows, "shopper_id long, order_id long, s long, c long").select(
+        "shopper_id", "order_id", F.timestamp_seconds(F.col("s") + 1_750_000_000).alias("order_ts"),
+        (F.col("c") / 4).cast("decimal(18,2)").alias("net_usd"))
+    found = {r["order_id"]: r for r in order_history(orders).collect()}
+    assert len(found) == len(rows)
+    for shopper in (1, 2):
+        own = sorted((s, i, c / 4) for who, i, s, c in rows if who == shopper)
+        amounts = sorted({c for _, _, c in own}, reverse=True)
+        total = 0.0
+        for n, (s, i, c) in enumerate(own):
+            total += c
+            r, before = found[i], own[n - 1] if n else None
+            assert (r["order_seq"], float(r["running_usd"]), r["spend_rank"]) == (n + 1, total, amounts.index(c) + 1)
+            assert (r["prev_usd"] is None) == (before is None)
+            assert before is None or (float(r["prev_usd"]), r["days_since_prev"]) == (before[2], (s - before[0]) / 86_400)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions import month_start, utc_year
+from tidemark.functions import month_start, utc_date, utc_year
 from tidemark.plans.orders import ORDER_CTES_SQL as _ORDER_CTES
 from tidemark.plans.orders import live_orders
 from tidemark.plans.revenue import VALUED_ORDERS_CTES_SQL as _VALUED
@@ -13,21 +13,43 @@ from tidemark.plans.revenue import valued_orders
 from tidemark.sources import read_table
 
 
+def order_history(orders: DataFrame) -> DataFrame:
+    """Each order of (shopper_id, order_id, order_ts, net_usd) within its shopper's history.
+
+    A busy account would be one task in a window by shopper. Its orders are numbered and summed
+    per day instead, and a summary with one row per shopper and day carries totals and the last
+    order forward. Spend is ranked the same way, by the magnitude of the amount.
+    """
+    day, size = utc_date("order_ts"), F.signum("net_usd") * F.floor(F.log2(F.abs("net_usd") + 1) * 16)
+    orders = orders.withColumns({"_day": day, "_size": size.cast("int")})
+    last = F.struct("order_ts", "order_id", "net_usd")
+    earlier = Window.partitionBy("shopper_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = (orders.groupBy("shopper_id", "_day").agg(F.count("*").alias("_n"), F.sum("net_usd").alias("_usd"), F.max(last).alias("_last"))
+            .select("shopper_id", "_day", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+                    F.sum("_usd").over(earlier).alias("_usd_before"), F.last("_last").over(earlier).alias("_previous")))
+    amounts = orders.select("shopper_id", "_size", "net_usd").distinct()
+    larger = Window.partitionBy("shopper_id").orderBy(F.desc("_size")).rowsBetween(Window.unboundedPreceding, -1)
+    sizes = (amounts.groupBy("shopper_id", "_size").agg(F.count("*").alias("_n"))
+             .select("shopper_id", "_size", F.coalesce(F.sum("_n").over(larger), F.lit(0)).alias("_larger")))
+
+    w = Window.partitionBy("shopper_id", "_day").orderBy("order_ts", "order_id")
+    alike = Window.partitionBy("shopper_id", "_size").orderBy(F.desc("net_usd"))
+    previous = F.coalesce(F.lag(last).over(w), F.col("_previous"))
+    placed = orders.join(days, ["shopper_id", "_day"]).join(sizes, ["shopper_id", "_size"]).withColumn("_p", previous)
+    return placed.select(
+        "shopper_id", "order_id", "order_ts", "net_usd",
+        (F.col("_before") + F.row_number().over(w)).cast("int").alias("order_seq"),
+        (F.coalesce("_usd_before", F.lit(0)) + F.sum("net_usd").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+        .cast("decimal(28,2)").alias("running_usd"),
+        F.col("_p.net_usd").alias("prev_usd"),
+        ((F.unix_micros("order_ts") - F.unix_micros("_p.order_ts")) / F.lit(86_400_000_000.0)).alias("days_since_prev"),
+        (F.col("_larger") + F.dense_rank().over(alike)).cast("int").alias("spend_rank"))
+
+
 def shopper_order_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: each shopper's orders in time order with sequence, running spend, gaps and spend rank."""
-    o = valued_orders(spark, data_dir, ["shopper_id", "order_ts", "currency"]).filter(
-        F.col("shopper_id").isNotNull() & F.col("net_usd").isNotNull())
-    w = Window.partitionBy("shopper_id").orderBy("order_ts", "order_id")
-    prev_ts = F.lag("order_ts").over(w)
-    return o.select(
-        "shopper_id", "order_id", "order_ts", "net_usd",
-        F.row_number().over(w).cast("int").alias("order_seq"),
-        F.sum("net_usd").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-         .cast("decimal(28,2)").alias("running_usd"),
-        F.lag("net_usd").over(w).alias("prev_usd"),
-        ((F.unix_micros("order_ts") - F.unix_micros(prev_ts)) / F.lit(86_400_000_000.0)).alias("days_since_prev"),
-        F.dense_rank().over(Window.partitionBy("shopper_id").orderBy(F.col("net_usd").desc()))
-         .cast("int").alias("spend_rank"))
+    return order_history(valued_orders(spark, data_dir, ["shopper_id", "order_ts", "currency"]).filter(
+        F.col("shopper_id").isNotNull() & F.col("net_usd").isNotNull()).select("shopper_id", "order_id", "order_ts", "net_usd"))
 
 
 def _shopper_orders(spark: SparkSession, data_dir: str) -> DataFrame:

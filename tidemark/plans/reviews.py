@@ -82,17 +82,18 @@ def product_rating_vs_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_term_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Job: word counts of review texts per review language.
 
-    Terms are counted per review first, so the second aggregation sees one row per
-    (language, term, review) and the distinct-review count needs no extra shuffle.
+    In a review's sorted terms, each one's first occurrence counts the review. Both numbers are
+    then sums, combined before the shuffle, which moves about one row per term and task.
     """
     r = read_table(spark, data_dir, "product_reviews")
     lang = F.lower(strip_ws("lang"))
     lang = F.when(lang.isNull() | (lang == ""), F.lit("unknown")).otherwise(lang)
-    terms = r.select(lang.alias("lang"), "review_id",
-                     F.explode(F.regexp_extract_all(F.lower(nfc("body")), F.lit(TERM_PATTERN), 0)).alias("term"))
-    per_review = terms.groupBy("lang", "term", "review_id").agg(F.count(F.lit(1)).alias("_n"))
-    return per_review.groupBy("lang", "term").agg(
-        F.sum("_n").cast("bigint").alias("occurrences"), F.count(F.lit(1)).cast("bigint").alias("reviews"))
+    terms = r.select(lang.alias("lang"), F.array_sort(
+        F.regexp_extract_all(F.lower(nfc("body")), F.lit(TERM_PATTERN), 0)).alias("_terms"))
+    counted = terms.select("lang", F.inline(F.transform("_terms", lambda term, i: F.struct(
+        term.alias("term"), F.when((i > 0) & (F.get("_terms", i - 1) == term), 0).otherwise(1).alias("_first")))))
+    return counted.groupBy("lang", "term").agg(
+        F.count(F.lit(1)).cast("bigint").alias("occurrences"), F.sum("_first").cast("bigint").alias("reviews"))
 
 
 def reposted_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

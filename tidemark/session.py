@@ -14,6 +14,12 @@ import os
 from pyspark.sql import SparkSession
 
 OUTPUT_DIR_KEY = "tidemark.output.dir"
+#: Keeps the state of streams on disk; Spark's default holds every key in executor memory.
+DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def build_session(master: str | None = None, app_name: str = "tidemark",
@@ -29,6 +35,7 @@ def build_session(master: str | None = None, app_name: str = "tidemark",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.enabled": "false",
+        **DISK_STATE,
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)

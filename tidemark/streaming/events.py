@@ -88,7 +88,8 @@ def pass_on_batch(batch: DataFrame, batch_id: int, sink: str) -> None:
     """Write the first-arriving copy of each event that was not passed on in the day before the batch.
 
     The sink is the only state. It is partitioned by arrival date, so a batch reads the ids of
-    one day more than it spans. A replayed batch rewrites its own folder.
+    one day more than it spans. A replayed batch rewrites its own folder. Most of a batch arrived
+    on one date, so adaptive execution splits its rows over several tasks and files.
     """
     rows = first_by(batch, ["event_id"], ["received_ts"], DEDUP_COLUMNS[1:], tiebreak=DEDUP_COLUMNS[1:])
     if batch_id:
@@ -96,7 +97,7 @@ def pass_on_batch(batch: DataFrame, batch_id: int, sink: str) -> None:
         passed = batch.sparkSession.read.schema(_PASSED_SCHEMA).parquet(sink).filter(
             (F.col(BATCH_COLUMN) < batch_id) & (F.col("arrival_date") >= F.lit(earliest)))
         rows = rows.join(passed.select("event_id"), "event_id", "left_anti")
-    (rows.select(*DEDUP_COLUMNS, utc_date("received_ts").alias("arrival_date")).repartition("arrival_date")
+    (rows.select(*DEDUP_COLUMNS, utc_date("received_ts").alias("arrival_date")).hint("rebalance", "arrival_date")
      .write.mode("overwrite").partitionBy("arrival_date").parquet(f"{sink.rstrip('/')}/{BATCH_COLUMN}={batch_id}"))
 
 
