@@ -15,7 +15,6 @@ from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
@@ -151,10 +150,10 @@ def token_count(text: str | Column, tokenizer_path: str | None = None) -> Column
     """Number of token ids of a text, 0 for null; by default those of ``byte_bpe_50k.json`` in ``TOKENIZER_DIR``."""
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
-    @F.pandas_udf("long")
-    def count(texts: pd.Series) -> pd.Series:
-        rows = pa.RecordBatch.from_arrays([pa.array(texts, pa.large_string())], ["text"])
+    @F.arrow_udf("long")
+    def count(texts: pa.Array) -> pa.Array:
+        rows = pa.RecordBatch.from_arrays([texts], ["text"])
         counts = [np.diff(text_encoder(path).encode(part.column(0))[1]) for part in in_slices([rows], column=0)]
-        return pd.Series(np.concatenate([np.zeros(0, np.int64), *counts]))
+        return pa.array(np.concatenate([np.zeros(0, np.int64), *counts]))
 
     return count(text)
