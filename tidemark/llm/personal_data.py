@@ -39,12 +39,13 @@ GIVEN_NAMES = """
 #: Words that introduce a telephone number.
 PHONE_CUES = "(?i:tel|telefon|telephone|phone|mobile|mobil|handy|fax|call|teléfono|móvil|téléphone|portable)"
 LOOSE = {
-    "local_phone": "(?<![0-9+().-])(?<![0-9+)] )(?:\\(?[0-9]{3}\\)?[ .-][0-9]{3}[ .-][0-9]{4}"
+    # What a match starts with comes first, as most places in a text fail there at once.
+    "local_phone": "(?=[(0-9])(?<![0-9+().-])(?<![0-9+)] )(?:\\(?[0-9]{3}\\)?[ .-][0-9]{3}[ .-][0-9]{4}"
                    "|\\(?0[1-9][0-9]{0,4}\\)?(?:[ /.-]{1,2}[0-9]{2,8}){1,5}"
                    f"|(?<={PHONE_CUES}[.:]{{0,2}} {{0,2}})[0-9]{{2,5}}(?:[ /.-][0-9]{{2,7}}){{1,4}})(?![0-9])",
     "identity": "(?<![0-9.-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
     "account": "\\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\\b",
-    "person": "\\b(?:(?:Mr|Mrs|Ms|Dr|Herr|Frau|Mme|Sra?)\\.? \\p{Lu}\\p{Ll}+(?:[ -]\\p{Lu}\\p{Ll}+)?"
+    "person": "\\b(?=\\p{Lu}\\p{Ll}+\\.?[ -]\\p{Lu}\\p{Ll})(?:(?:Mr|Mrs|Ms|Dr|Herr|Frau|Mme|Sra?)\\.? \\p{Lu}\\p{Ll}+(?:[ -]\\p{Lu}\\p{Ll}+)?"
               f"|(?:{'|'.join(GIVEN_NAMES)})(?:[ -]\\p{{Lu}}\\p{{Ll}}+){{1,2}})(?!\\p{{L}})",
 }
 LABELERS = ("form", "gazetteer", "context")
