@@ -9,9 +9,10 @@ The ids equal those of encoding each text as a whole.
 
 from __future__ import annotations
 
+import ctypes
 import os
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -124,9 +125,19 @@ def with_end(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndar
     return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
 
+@lru_cache(maxsize=1)
+def _trim() -> Callable[[int], int]:
+    """The C library's call that returns freed memory, where it has one."""
+    return getattr(ctypes.CDLL(None), "malloc_trim", lambda keep: 0)
+
+
 def release_memory() -> None:
-    """Gives freed Arrow memory back to the machine, which workers that live on would keep from others."""
+    """Gives freed memory back to the machine, which workers that live on would keep from others.
+
+    Arrow has a pool of its own; numpy, strings and the tokenizer use the C library's.
+    """
     pa.default_memory_pool().release_unused()
+    _trim()(0)
 
 
 def in_slices(batches: Iterable[pa.RecordBatch], size: int = 1 << 20, column: int = 1) -> Iterator[pa.RecordBatch]:
