@@ -10,12 +10,23 @@ from pyspark.sql import functions as F
 
 from tidemark.session import checkpoint_root
 
+_BATCH_KEY, _SPARK_DEFAULT = "spark.sql.execution.arrow.maxBytesPerBatch", "67108864b"
+
 
 def new_folder(spark: SparkSession, name: str) -> str:
     """An unused folder path for ``name`` under the session's shared checkpoint folder."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Sends texts to Python workers in batches of at most 4 MB, unless the session sets a limit of its own.
+
+    Spark's default is 64 MB, which the executor and the worker each hold more than once.
+    """
+    if spark.conf.get(_BATCH_KEY) == _SPARK_DEFAULT:
+        spark.conf.set(_BATCH_KEY, "4m")
+
+
 def saved(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """``df`` written once as Parquet to shared storage and read back.
 
@@ -23,6 +34,7 @@ def saved(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     result several times see the same rows without computing them again.
     """
     path = new_folder(df.sparkSession, name)
+    limit_batches(df.sparkSession)
     df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -26,6 +26,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 #: A blank that does not follow a visible Latin character: the text may have a run of white space there.
 _BLANK_IN_RUN = "[^!-~¡-ɏ] "
 _NOTHING, _BLANK = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
+#: Strings given to the tokenizer at a time.
+_RUN = 1024
 _PUNCTUATION = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -36,7 +38,7 @@ def _strings(array: pa.Array) -> list[str]:
 class TextEncoder:
     """Encodes Arrow string arrays with a byte-level BPE tokenizer file."""
 
-    def __init__(self, path: str, cached_words: int = 300_000):
+    def __init__(self, path: str, cached_words: int = 200_000):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         #: The same merges without the search for word boundaries, for strings that are one word.
@@ -49,7 +51,9 @@ class TextEncoder:
 
     def _ids(self, tokenizer: Tokenizer, texts: list[str]) -> list[bytes]:
         code = "H" if self.dtype.itemsize == 2 else "I"
-        return [array(code, e.ids).tobytes() for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # An encoding takes about a kilobyte besides its ids, so only a run of them is held at a time.
+        return [array(code, e.ids).tobytes() for at in range(0, len(texts), _RUN)
+                for e in tokenizer.encode_batch_fast(texts[at:at + _RUN], add_special_tokens=False)]
 
     def _look_up(self, parts: list[str]) -> list[bytes]:
         """Ids of each part; only parts not met before are encoded."""
@@ -140,7 +144,7 @@ def release_memory() -> None:
     _trim()(0)
 
 
-def in_slices(batches: Iterable[pa.RecordBatch], size: int = 1 << 20, column: int = 1) -> Iterator[pa.RecordBatch]:
+def in_slices(batches: Iterable[pa.RecordBatch], size: int = 1 << 19, column: int = 1) -> Iterator[pa.RecordBatch]:
     """The same rows in batches with about ``size`` bytes of text each; a longer text comes alone.
 
     The arrays that encoding needs grow with the text, so rows alone would not bound them.
