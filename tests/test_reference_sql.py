@@ -10,6 +10,7 @@ from tidemark.plans import (
 )
 
 CASES = [
+    (search.product_search, search.PRODUCT_SEARCH_SQL),
     (star.revenue_by_region_year, star.REVENUE_BY_REGION_YEAR_SQL),
     (fx.fx_rates_latest, fx.FX_RATES_LATEST_SQL),
     (orders.orders_with_lines, orders.ORDERS_WITH_LINES_SQL),
