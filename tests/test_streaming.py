@@ -18,7 +18,7 @@ from tidemark.streaming.events import (
     read_purchase_totals, read_window_counts, run_deduplication, run_purchase_totals, run_windowed_counts,
 )
 from tidemark.streaming.feeds import feed_stream
-from tidemark.streaming.sessions import read_sessions, run_sessions
+from tidemark.streaming.sessions import merge_sessions, read_sessions, run_sessions
 from tidemark.streaming.tables import read_current_orders, read_curated, run_event_ingest, run_order_upserts
 
 UTC = dt.timezone.utc
@@ -150,6 +150,20 @@ def test_stream_sessions_equal_batch_sessions(spark, scratch_dir):
     assert len(got) == 3
 
 
+def test_new_sessions_merge_only_stored_ones_they_touch(spark):
+    def sessions(*rows):
+        return spark.createDataFrame(
+            [(d, T0 + dt.timedelta(minutes=a), T0 + dt.timedelta(minutes=b), n, s, 0) for d, a, b, n, s in rows],
+            "device_id string, session_start timestamp, session_end timestamp, events bigint, shopper_id bigint, purchases bigint")
+
+    stored = sessions(("d1", 0, 30, 1, None), ("d1", 60, 90, 2, 9), ("d1", 200, 230, 1, None), (None, 0, 30, 1, None))
+    new = sessions(("d1", 30, 60, 1, 5), ("d2", 0, 30, 1, None), (None, -20, 10, 1, None))
+    got = {(r["device_id"], round((r["session_start"] - T0.replace(tzinfo=None)).total_seconds() / 60)):
+           (r["events"], r["shopper_id"], r["_deleted"]) for r in merge_sessions(new, stored).collect()}
+    assert got == {("d1", 0): (4, 5, False), ("d1", 60): (0, None, True), ("d2", 0): (1, None, False),
+                   (None, -20): (2, None, False), (None, 0): (0, None, True)}
+
+
 def test_stream_ingest_equals_batch_ingest(spark, scratch_dir):
     from tidemark.plans.ingest import curated_events
 

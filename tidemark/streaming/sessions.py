@@ -1,113 +1,99 @@
-"""Device sessions kept in streaming state, with upserts as events arrive.
+"""Device sessions kept up to date as events arrive.
 
 Spark's ``session_window`` only emits a session once the watermark closes it, so
-sessions still open at the end of the input would never reach the sink. This job
-keeps each device's open sessions in ``applyInPandasWithState`` and emits every
-session a micro-batch creates or grows, plus a deletion marker for a session key
-that disappears when a late event extends a session backwards or bridges two. A
-session leaves the state once the watermark passes its end plus the gap: no
-non-late event can touch it any more.
+sessions still open at the end of the input would never reach the sink. Here each
+micro-batch groups its own events into sessions and merges them with the stored
+sessions that they touch. It appends every session that it creates or grows, plus a
+deletion marker for a session key that disappears when a late event extends a session
+backwards or bridges two.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tidemark.functions import event_type_norm
+from tidemark.operators import sessionize
 from tidemark.session import state_dir, table_dir
 from tidemark.streaming.feeds import (
-    DELETED_COLUMN, table_stream, read_version_log, run_available, version_log_writer,
+    BATCH_COLUMN, DELETED_COLUMN, read_version_log, run_available, table_stream, version_log_writer,
 )
 
-STATE_VERSION = "v1"
-GAP_US = 30 * 60 * 1_000_000
+STATE_VERSION = "v2"
+GAP_SECONDS = 30 * 60
+SESSION_COLUMNS = ["device_id", "session_start", "session_end", "events", "shopper_id", "purchases"]
 OUTPUT_SCHEMA = ("device_id string, session_start timestamp, session_end timestamp, events bigint, "
                  "shopper_id bigint, purchases bigint, _deleted boolean")
-# One open session: start and last event time (microseconds), event count,
-# smallest shopper id (-1 when none) and purchases.
-STATE_SCHEMA = "starts array<bigint>, lasts array<bigint>, counts array<bigint>, shoppers array<bigint>, " \
-               "buys array<bigint>"
-
-
-def _merge(sessions: list[list[int]], ts: int, shopper: int, buy: int) -> None:
-    """Add one event to a sorted list of disjoint sessions, merging those it bridges."""
-    touching = [i for i, s in enumerate(sessions) if s[0] - GAP_US <= ts <= s[1] + GAP_US]
-    if not touching:
-        sessions.append([ts, ts, 1, shopper, buy])
-        sessions.sort(key=lambda s: s[0])
-        return
-    merged = [min([ts] + [sessions[i][0] for i in touching]), max([ts] + [sessions[i][1] for i in touching]),
-              1 + sum(sessions[i][2] for i in touching),
-              min([x for x in [shopper] + [sessions[i][3] for i in touching] if x >= 0], default=-1),
-              buy + sum(sessions[i][4] for i in touching)]
-    for i in reversed(touching):
-        sessions.pop(i)
-    sessions.append(merged)
-    sessions.sort(key=lambda s: s[0])
-
-
-def _update_sessions(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (device,) = key
-    if state.hasTimedOut:
-        state.remove()
-        return
-    sessions: list[list[int]] = []
-    if state.exists:
-        starts, lasts, counts, shoppers, buys = state.get
-        sessions = [list(s) for s in zip(starts, lasts, counts, shoppers, buys)]
-    before = {s[0]: tuple(s) for s in sessions}
-    for pdf in batches:
-        for ts, shopper, buy in zip(pdf["ts_us"].tolist(), pdf["shopper_id"].tolist(), pdf["buy"].tolist()):
-            _merge(sessions, int(ts), -1 if shopper is None or pd.isna(shopper) else int(shopper), int(buy))
-    watermark = state.getCurrentWatermarkMs() * 1000
-    rows = []
-    after = {s[0]: tuple(s) for s in sessions}
-    for start, s in after.items():
-        if before.get(start) != s:
-            rows.append((device, s[0], s[1] + GAP_US, s[2], None if s[3] < 0 else s[3], s[4], False))
-    for start in before:
-        if start not in after:
-            rows.append((device, start, before[start][1] + GAP_US, 0, None, 0, True))
-    live = [s for s in sessions if s[1] + GAP_US >= watermark]
-    if live:
-        state.update((tuple(s[0] for s in live), tuple(s[1] for s in live), tuple(s[2] for s in live),
-                      tuple(s[3] for s in live), tuple(s[4] for s in live)))
-        state.setTimeoutTimestamp(max(s[1] for s in live) // 1000 + GAP_US // 1000 + 1)
-    else:
-        state.remove()
-    if rows:
-        out = pd.DataFrame(rows, columns=["device_id", "start_us", "end_us", "events", "shopper_id", "purchases",
-                                          "_deleted"])
-        out["session_start"] = pd.to_datetime(out["start_us"], unit="us", utc=True)
-        out["session_end"] = pd.to_datetime(out["end_us"], unit="us", utc=True)
-        out["shopper_id"] = out["shopper_id"].astype("Int64")
-        yield out[["device_id", "session_start", "session_end", "events", "shopper_id", "purchases", "_deleted"]]
-
-
-def session_updates(events: DataFrame) -> DataFrame:
-    """Session upserts and deletions per device from a stream of events (two-hour watermark)."""
-    typed = (events.withColumn("event_type", event_type_norm("event_type"))
-             .withWatermark("event_ts", "2 hours")
-             .dropDuplicates(["event_id"])
-             .select("device_id", "event_ts", F.unix_micros("event_ts").alias("ts_us"), "shopper_id",
-                     (F.col("event_type") == "purchase").cast("int").alias("buy")))
-    return typed.groupBy("device_id").applyInPandasWithState(
-        _update_sessions, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout)
+
+
+def distinct_events(events: DataFrame) -> DataFrame:
+    """What sessions need of each distinct event of a stream (two-hour watermark)."""
+    return (events.select("event_id", "device_id", "event_ts", "shopper_id",
+                          (event_type_norm("event_type") == "purchase").alias("buy"))
+            .withWatermark("event_ts", "2 hours").dropDuplicates(["event_id"]))
+
+
+def batch_sessions(events: DataFrame) -> DataFrame:
+    """The sessions that a micro-batch's events form by themselves; an event without a time is in none."""
+    # Unlike a plain null, a struct that holds one equals another, so unknown devices stay a device.
+    keyed = events.filter("event_ts is not null").withColumn("_device", F.struct("device_id"))
+    found = sessionize(keyed, "_device", "event_ts", GAP_SECONDS, [
+        ("events", F.count(F.lit(1)), "sum"), ("shopper_id", F.min("shopper_id"), "min"),
+        ("purchases", F.count_if("buy"), "sum")])
+    end = F.col("session_last") + F.make_dt_interval(secs=F.lit(GAP_SECONDS))
+    return found.select("_device.device_id", "session_start", end.alias("session_end"), "events", "shopper_id", "purchases")
+
+
+def merge_sessions(new: DataFrame, stored: DataFrame) -> DataFrame:
+    """Changes to ``stored`` sessions by ``new`` ones: merged sessions, and deletions of replaced keys."""
+    parts = new.withColumn("_new", F.lit(True)).unionByName(stored.withColumn("_new", F.lit(False)))
+    by_start = Window.partitionBy("device_id").orderBy("session_start")
+    reached = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    parts = parts.withColumn("_opens", F.when(reached.isNull() | (F.col("session_start") > reached), F.col("session_start")))
+    parts = parts.withColumn("_start", F.last("_opens", ignorenulls=True).over(
+        by_start.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    replaced = ~F.col("_new") & (F.col("session_start") > F.col("_start"))
+
+    def row(start, end, events, shopper, purchases, deleted: bool):
+        return F.struct(start.alias("session_start"), end.alias("session_end"), events.cast("bigint").alias("events"),
+                        shopper.cast("bigint").alias("shopper_id"), purchases.cast("bigint").alias("purchases"),
+                        F.lit(deleted).alias(DELETED_COLUMN))
+
+    merged = parts.groupBy("device_id", "_start").agg(
+        F.max("session_end").alias("end"), F.sum("events").alias("events"), F.min("shopper_id").alias("shopper"),
+        F.sum("purchases").alias("purchases"), F.max("_new").alias("changed"),
+        F.collect_list(F.when(replaced, row(F.col("session_start"), F.col("session_end"), F.lit(0), F.lit(None), F.lit(0), True)))
+        .alias("gone"))
+    current = row(*(F.col(c) for c in ("_start", "end", "events", "shopper", "purchases")), False)
+    return merged.filter("changed").select("device_id", F.inline(F.concat(F.array(current), "gone")))
+
+
+def write_sessions(batch: DataFrame, batch_id: int, sink: str) -> None:
+    """Merge the sessions of one micro-batch into the version log at ``sink``.
+
+    Only stored sessions within reach of the batch's times are read. Sessions never shrink, so
+    that holds for all versions of a session alike. A replayed batch rewrites its own folder.
+    """
+    new = batch_sessions(batch)
+    changes = new.withColumn(DELETED_COLUMN, F.lit(False))
+    if batch_id:
+        first, last = new.agg(F.min("session_start"), F.max("session_end")).first()
+        if first is None:
+            return
+        stored = read_version_log(batch.sparkSession, sink, ["device_id", "session_start"], schema=OUTPUT_SCHEMA, where=(
+            (F.col(BATCH_COLUMN) < batch_id) & (F.col("session_end") >= F.lit(first)) & (F.col("session_start") <= F.lit(last))))
+        changes = merge_sessions(new, stored)
+    version_log_writer(sink)(changes, batch_id)
 
 
 def run_sessions(events: DataFrame, checkpoint: str, sink: str) -> None:
-    run_available(session_updates(events).writeStream.outputMode("update")
-                  .option("checkpointLocation", checkpoint).foreachBatch(version_log_writer(sink)))
+    run_available(distinct_events(events).writeStream.option("checkpointLocation", checkpoint)
+                  .foreachBatch(lambda batch, batch_id: write_sessions(batch, batch_id, sink)))
 
 
 def read_sessions(spark: SparkSession, sink: str) -> DataFrame:
-    return read_version_log(spark, sink, ["device_id", "session_start"], schema=OUTPUT_SCHEMA).select(
-        "device_id", "session_start", "session_end", "events", "shopper_id", "purchases")
+    return read_version_log(spark, sink, ["device_id", "session_start"], schema=OUTPUT_SCHEMA).select(*SESSION_COLUMNS)
 
 
 def device_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
