@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tidemark.plans.events import device_sessions as batch_device_sessions
 from tidemark.sources.tables import SCHEMAS
 from tidemark.streaming.events import (
-    read_purchase_totals, read_window_counts, run_deduplication, run_purchase_totals, run_windowed_counts,
+    purchase_view_pairs, read_purchase_totals, read_window_counts, run_deduplication, run_purchase_totals,
+    run_purchase_view_join, run_windowed_counts,
 )
 from tidemark.streaming.feeds import feed_stream
 from tidemark.streaming.sessions import merge_sessions, read_sessions, run_sessions
@@ -164,6 +165,20 @@ def test_new_sessions_merge_only_stored_ones_they_touch(spark):
                    (None, -20): (2, None, False), (None, 0): (0, None, True)}
 
 
+def test_purchases_meet_views_of_the_hour_before(spark, scratch_dir):
+    src, ck, sink = (os.path.join(scratch_dir, n) for n in ("src", "ck", "sink"))
+    write_file(src, 1, [ev("v1", 0, kind="product_view"), ev("v2", 59, kind="product_view"), ev("v3", 60, kind="product_view"),
+                        ev("v0", -1, kind="product_view"), ev("p1", 60, kind="purchase"), ev("v2", 59, kind="product_view")])
+    write_file(src, 2, [ev("p2", 61, kind="purchase"), ev("p3", 30, kind="purchase", device="d2")])
+    run_purchase_view_join(stream_of(spark, src), stream_of(spark, src), ck, sink)
+    got = sorted((r["purchase_event_id"], r["view_event_id"]) for r in spark.read.parquet(sink).collect())
+    assert got == [("p1", "v1"), ("p1", "v2"), ("p2", "v2"), ("p2", "v3")]
+    # A busy device's purchases must not be compared with all its views.
+    events = spark.read.parquet(src)
+    joins = [line for line in purchase_view_pairs(events, events)._jdf.queryExecution().toString().splitlines() if "Join [" in line]
+    assert joins and all("purchase_hour" in line and "view_hour" in line for line in joins)
+
+
 def test_stream_ingest_equals_batch_ingest(spark, scratch_dir):
     from tidemark.plans.ingest import curated_events
 

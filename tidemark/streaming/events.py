@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import event_type_norm, utc_date
 from tidemark.operators import first_by
+from tidemark.operators.rangejoin import time_bucket
 from tidemark.session import state_dir, table_dir
 from tidemark.streaming.feeds import (
     BATCH_COLUMN, read_version_log, run_available, table_stream, version_log_writer,
 )
 
 #: Bump when a job's streaming plan changes, so old checkpoints are not reused.
-STATE_VERSION = "v2"
+STATE_VERSION = "v3"
 LATENESS = "2 hours"
 
 
@@ -38,7 +39,8 @@ def windowed_counts(events: DataFrame, width: str, slide: str | None = None) ->
     Copies of an event may carry another event_ts, so every id is remembered for good: the
     state holds one id per event and belongs in the RocksDB state store.
     """
-    deduped = _typed(events).withWatermark("event_ts", LATENESS).dropDuplicates(["event_id"])
+    deduped = (_typed(events).select("event_id", "event_ts", "event_type")
+               .withWatermark("event_ts", LATENESS).dropDuplicates(["event_id"]))
     window = F.window("event_ts", width, slide) if slide else F.window("event_ts", width)
     return deduped.groupBy(window.alias("w"), "event_type").agg(F.count(F.lit(1)).alias("events")).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "event_type",
@@ -158,17 +160,19 @@ def purchase_view_pairs(purchase_feed: DataFrame, view_feed: DataFrame) -> DataF
     """Purchases joined with product views of the same device in the preceding hour.
 
     Both sides carry a two-hour watermark and the time-range condition, so Spark can
-    drop join state for rows that can no longer match.
+    drop join state for rows that can no longer match. A purchase meets the views of its
+    own and the previous hour only, however many its device has in all.
     """
     def side(feed: DataFrame, kind: str, prefix: str) -> DataFrame:
-        typed = _typed(feed).filter(F.col("event_type") == kind).withWatermark("event_ts", LATENESS)
-        typed = typed.dropDuplicates(["event_id"])
+        typed = _typed(feed).filter(F.col("event_type") == kind).select("event_id", "device_id", "event_ts", "product_id")
+        typed = typed.withWatermark("event_ts", LATENESS).dropDuplicates(["event_id"])
         return typed.select(F.col("event_id").alias(f"{prefix}_event_id"), F.col("device_id").alias(f"{prefix}_device"),
                             F.col("event_ts").alias(f"{prefix}_ts"), F.col("product_id").alias(f"{prefix}_product"))
 
-    buys = side(purchase_feed, "purchase", "purchase")
-    views = side(view_feed, "product_view", "view")
-    cond = ((buys["purchase_device"] == views["view_device"])
+    hour = time_bucket("purchase_ts", 3600)
+    buys = side(purchase_feed, "purchase", "purchase").withColumn("purchase_hour", F.explode(F.array(hour - 1, hour)))
+    views = side(view_feed, "product_view", "view").withColumn("view_hour", time_bucket("view_ts", 3600))
+    cond = ((buys["purchase_device"] == views["view_device"]) & (buys["purchase_hour"] == views["view_hour"])
             & (views["view_ts"] >= buys["purchase_ts"] - F.expr("INTERVAL 1 HOUR"))
             & (views["view_ts"] < buys["purchase_ts"]))
     return buys.join(views, cond).select(
