@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tidemark.llm import alignment
+from tidemark.llm.blocks import READ_TOGETHER, saved_blocks
 
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -71,3 +73,10 @@ def test_alignment_equals_a_walk_over_both_sides(spark, encoders):
 
 def test_empty_table(spark):
     assert alignment.align_documents(spark.createDataFrame([], "doc_id long, text string"), BYTES, PIECES).collect() == []
+
+
+def test_blocks_are_read_a_few_at_a_time(spark):
+    blocks = saved_blocks(spark.range(40).coalesce(1), "blocks")
+    groups = [pq.ParquetFile(f.removeprefix("file:")).metadata for f in blocks.inputFiles()]
+    assert sum(g.num_rows for g in groups) == 40
+    assert all(g.row_group(i).num_rows <= READ_TOGETHER for g in groups for i in range(g.num_row_groups))

@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers.pre_tokenizers import ByteLevel
 
-from tidemark.llm.blocks import block_numbers, keys_of, with_answers
-from tidemark.llm.storage import saved
+from tidemark.llm.blocks import block_numbers, keys_of, saved_blocks, with_answers
 from tidemark.llm.tokens import in_slices, text_encoder
 
 #: Bytes of text in a block.
@@ -228,8 +227,8 @@ def align_documents(docs: DataFrame, a_path: str, b_path: str,
     own. ``keep`` is applied to the groups before they are stored; other columns are ignored.
     """
     blocks = aligned_blocks(docs, a_path, b_path)
-    blocks = saved(blocks.withColumn("documents", F.transform(
-        "documents", lambda d: d.withField("groups", keep(d["groups"])))), "aligned", "zstd")
+    blocks = saved_blocks(blocks.withColumn("documents", F.transform(
+        "documents", lambda d: d.withField("groups", keep(d["groups"])))), "aligned")
     answers = keys_of(blocks, "pairs").drop("documents").join(pair_counts(blocks), ["a", "b"]).select(
         "block", "place", "documents", "best")
     fields = blocks.schema["documents"].dataType.elementType.fields
