@@ -194,3 +194,12 @@ def test_stream_ingest_equals_batch_ingest(spark, scratch_dir):
     want = sorted(tuple(r) for r in curated_events(raw).collect())
     assert got == want
     assert sorted(r["reason"] for r in spark.read.parquet(bad).collect()) == ["bad_props", "unknown_event_type"]
+
+
+def test_stream_ingest_writes_a_date_together(spark, scratch_dir):
+    src, ck, cur, bad = (os.path.join(scratch_dir, n) for n in ("src", "ck", "cur", "bad"))
+    write_file(src, 1, [ev(f"e{i}", i) for i in range(60)])
+    run_event_ingest(stream_of(spark, src), ck, cur, bad)
+    files = os.listdir(os.path.join(cur, "event_date=2025-06-01"))
+    assert len([f for f in files if f.endswith(".parquet")]) == 1
+    assert read_curated(spark, cur).count() == 60
