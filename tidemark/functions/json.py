@@ -14,13 +14,15 @@ def _object_text(c) -> Column:
     """True when the text is one JSON object and nothing else; keys may repeat.
 
     Wrapped in brackets, it must parse as an array of exactly one object. The parser
-    otherwise stops after the first value and ignores what follows.
+    otherwise stops after the first value and ignores what follows. Members are read
+    but not kept, and the text is parsed once.
     """
     bare = F.trim(_col(c), F.lit(" \t\r\n"))
-    parsed = F.from_json(F.concat(F.lit("["), bare, F.lit("]")), "array<map<string,string>>",
+    parsed = F.from_json(F.concat(F.lit("["), bare, F.lit("]")), "array<struct<>>",
                          {"allowSingleQuotes": "false"})
+    # The text starts with a brace, so the only value is an object.
     return (F.startswith(bare, F.lit("{")) & F.endswith(bare, F.lit("}"))
-            & F.coalesce((F.size(parsed) == 1) & F.get(parsed, F.lit(0)).isNotNull(), F.lit(False)))
+            & F.coalesce(F.size(parsed) == 1, F.lit(False)))
 
 
 def parse_props(c="props") -> Column:
