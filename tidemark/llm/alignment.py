@@ -22,10 +22,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers.pre_tokenizers import ByteLevel
 
 from tidemark.llm.blocks import block_numbers, keys_of, saved_blocks, with_answers
-from tidemark.llm.tokens import in_slices, text_encoder
+from tidemark.llm.tokens import byte_letters, in_slices, text_encoder
 
 #: Bytes of text in a block.
 BLOCK = 1 << 20
@@ -85,10 +84,7 @@ def piece_encoder(path: str) -> PieceEncoder:
 @lru_cache(maxsize=2)
 def byte_level_tokens(path: str) -> pa.Array:
     """The bytes of each token of a byte-level tokenizer file, whose vocabulary writes every byte as a letter."""
-    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in printable]
-    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    assert byte_of.keys() == set(ByteLevel.alphabet())
+    byte_of = {letter: b for b, letter in enumerate(byte_letters())}
     tokenizer = text_encoder(path).tokenizer
     return pa.array([bytes(byte_of[c] for c in tokenizer.id_to_token(i)) for i in range(tokenizer.get_vocab_size())],
                     pa.large_binary())
